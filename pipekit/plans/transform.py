@@ -98,6 +98,18 @@ def run_transform(spark: SparkSession, records: DataFrame, curated_path: str, as
     return read_curated(spark, curated_path, run_date)
 
 
+def reprocess_date(spark: SparkSession, records: DataFrame, curated_path: str, run_date: dt.date,
+                   as_of: dt.datetime) -> DataFrame:
+    """Rerun landing and transform for ``run_date``: every curated row of that date is replaced
+    (stale rows of entity types that no longer occur included), other dates stay as they are.
+    Repeatable: a second run gives the same table. Returns the whole curated table."""
+    from pipekit.plans.landing import land
+
+    landed, _ = land(records, as_of)
+    run_transform(spark, landed, curated_path, as_of, run_date)
+    return read_curated(spark, curated_path)
+
+
 def curated_findings(curated: DataFrame, declared_avsc=CURATED_AVSC) -> DataFrame:
     """Output validation: top-level schema findings (``missing``, ``extra``, ``type``, count NULL)
     plus ``enum`` (rows outside the entity-type enum) and ``duplicate_key`` (excess rows per

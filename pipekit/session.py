@@ -64,3 +64,25 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str):
     """Read the Parquet table ``name`` below ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+# Folders written by this process. Library code physically removes only folders listed here.
+_WRITTEN_HERE: set[str] = set()
+
+
+def remember_written(path: str) -> str:
+    """Record that this process wrote ``path`` (so it may remove it later in the same run)."""
+    _WRITTEN_HERE.add(path.rstrip("/"))
+    return path
+
+
+def written_here(path: str) -> bool:
+    """True when ``path`` or a folder above it was written by this process."""
+    p = path.rstrip("/")
+    while p:
+        if p in _WRITTEN_HERE:
+            return True
+        if "/" not in p:
+            break
+        p = p.rsplit("/", 1)[0]
+    return False
