@@ -9,16 +9,25 @@ from pipekit.operators import dedup
 from pipekit.session import read_table
 
 
+def remaining_event_ties() -> list:
+    """Last tie-breakers for event rows, so the choice among rows equal on the ordering keys is
+    reproducible: user_id, event_type, then the sorted property entries."""
+    return [F.col("user_id").asc_nulls_last(), F.col("event_type").asc_nulls_last(),
+            F.array_sort(F.map_entries(F.col("properties"))).asc_nulls_last()]
+
+
 def latest_events(events: DataFrame) -> DataFrame:
     """Most recent row per event_id; ties to the greater event_value, then platform ascending."""
     return dedup.keep_latest(events, ["event_id"], "timestamp", timestamp_desc=True,
-                             tie_breakers=[F.col("event_value").desc_nulls_last(), F.col("platform").asc_nulls_last()])
+                             tie_breakers=[F.col("event_value").desc_nulls_last(), F.col("platform").asc_nulls_last(),
+                                           *remaining_event_ties()])
 
 
 def oldest_events(events: DataFrame) -> DataFrame:
     """Earliest row per event_id; ties to the smaller event_value, then platform ascending."""
     return dedup.keep_latest(events, ["event_id"], "timestamp", timestamp_desc=False,
-                             tie_breakers=[F.col("event_value").asc_nulls_last(), F.col("platform").asc_nulls_last()])
+                             tie_breakers=[F.col("event_value").asc_nulls_last(), F.col("platform").asc_nulls_last(),
+                                           *remaining_event_ties()])
 
 
 def latest_change_per_user(changes: DataFrame) -> DataFrame:

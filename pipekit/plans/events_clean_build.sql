@@ -6,7 +6,8 @@ WITH c AS (
 ), latest AS (
   SELECT * FROM c
   QUALIFY row_number() OVER (PARTITION BY event_id
-          ORDER BY "timestamp" DESC NULLS LAST, event_value DESC NULLS LAST, platform ASC NULLS LAST) = 1
+          ORDER BY "timestamp" DESC NULLS LAST, event_value DESC NULLS LAST, platform ASC NULLS LAST,
+                 user_id ASC NULLS LAST, event_type ASC NULLS LAST) = 1
 )
 SELECT l.event_id, l.user_id, l.event_type, l.event_value, l."timestamp", lower(l.platform) AS platform,
        l.properties, CAST(timezone('UTC', l."timestamp") AS DATE) AS event_date, t.category
