@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pipekit.operators.joins import broadcast_if_small
+
 _PRIMITIVES = {
     "string": T.StringType(), "long": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
     "float": T.FloatType(), "boolean": T.BooleanType(), "bytes": T.BinaryType(), "null": T.NullType(),
@@ -150,14 +152,14 @@ def spelling_report(df: DataFrame, column: str, catalog: DataFrame, catalog_colu
     """Values of ``column`` not exactly in the catalog, by spelling, with row counts and the
     catalog entry their ``canonical`` form maps to (NULL when none).
 
-    The input is first reduced to one row per spelling (map-side combined); the catalog is a small
-    fixed list and is broadcast.
+    The input is first reduced to one row per spelling (map-side combined); the catalog is
+    broadcast when its measured size allows.
     """
     spellings = df.groupBy(F.col(column).alias(column)).agg(F.count(F.lit(1)).alias("rows"))
-    cat = F.broadcast(catalog.select(F.col(catalog_column).alias("__entry")).distinct())
+    cat = broadcast_if_small(catalog.select(F.col(catalog_column).alias("__entry")).distinct())
     unknown = spellings.join(cat, spellings[column] == cat["__entry"], "left_anti")
     mapped = unknown.withColumn("__canonical", canonical(F.col(column)))
-    cat2 = F.broadcast(catalog.select(F.col(catalog_column).alias("__entry")).distinct())
+    cat2 = broadcast_if_small(catalog.select(F.col(catalog_column).alias("__entry")).distinct())
     joined = mapped.join(cat2, mapped["__canonical"] == cat2["__entry"], "left")
     return joined.select(column, "rows", F.col("__entry").alias("canonical"))
 

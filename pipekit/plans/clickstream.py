@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pipekit.functions import canonical_event_type, utc_date
 from pipekit.operators.dedup import keep_top
+from pipekit.operators.joins import broadcast_if_small
 from pipekit.plans.deduplication import remaining_event_ties
 from pipekit.session import read_table, work_dir
 from pipekit.sources.files import write_parquet
@@ -60,7 +61,8 @@ def clean_events(events: DataFrame, event_types: DataFrame) -> DataFrame:
     latest = keep_top(canonical, ["event_id"], [
         F.col("timestamp").desc_nulls_last(), F.col("event_value").desc_nulls_last(),
         F.col("platform").asc_nulls_last(), *remaining_event_ties()])
-    catalog = F.broadcast(event_types.select(F.col("event_type").alias("__type"), "category", "retired_at"))
+    catalog = broadcast_if_small(event_types.select(F.col("event_type").alias("__type"), "category",
+                                                     "retired_at"))
     joined = latest.join(catalog, latest["event_type"] == catalog["__type"], "left")
     reason = (F.when(F.col("user_id").isNull(), "missing_user_id")
               .when(F.col("timestamp").isNull(), "missing_timestamp")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipekit.operators.joins import broadcast_if_small
 from pipekit.session import read_table, work_dir
 from pipekit.sources import messages as msg
 from pipekit.sources.files import write_parquet
@@ -37,11 +38,11 @@ def payload_violations(messages: DataFrame, event_types: DataFrame) -> DataFrame
     """Messages whose payload breaks the event schema with ``reasons`` (array, in check order).
 
     The payload is parsed once into a VARIANT; field presence and JSON types are read from it.
-    The catalog of event types is small and fixed, so it is broadcast.
+    The catalog of event types is broadcast when its measured size allows.
     """
     text = msg.value_text(F.col("value"))
     v = F.call_function("try_parse_json", text)
-    catalog = F.broadcast(event_types.select(F.col("event_type").alias("__catalog_type")).distinct())
+    catalog = broadcast_if_small(event_types.select(F.col("event_type").alias("__catalog_type")).distinct())
     allowed = F.array(*[F.lit(f) for f in msg.EVENT_FIELDS])
     df = messages.select("topic", "partition", "offset", "value", text.alias("__text"), v.alias("__v"))
     envelope = (F.when(F.col("value").isNull(), "null_value")

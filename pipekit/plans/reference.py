@@ -2,7 +2,7 @@
 
 Events are first reduced per (user, day, event type) with a map-side combined aggregate; only
 that much smaller table is joined to the profiles, so a hot account never crosses a shuffle as
-a large group. The country list is a fixed small catalog and is broadcast; the profile join is
+a large group. The country list is broadcast once its row count is checked; the profile join is
 left to adaptive execution, which broadcasts it at run time only when it is measured small.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.functions import canonical_event_type, strip_invisible, utc_date
+from pipekit.operators.joins import broadcast_if_small
 from pipekit.session import read_table, work_dir
 from pipekit.sources.files import write_parquet
 
@@ -19,7 +20,7 @@ from pipekit.sources.files import write_parquet
 def profile_regions(profiles: DataFrame, countries: DataFrame) -> DataFrame:
     """user_id -> sales_region via the profile's trimmed, upper-cased country code."""
     p = profiles.select("user_id", F.upper(strip_invisible(F.col("country_code"))).alias("__cc"))
-    c = F.broadcast(countries.select(F.col("country_code").alias("__cc"), "sales_region"))
+    c = broadcast_if_small(countries.select(F.col("country_code").alias("__cc"), "sales_region"))
     return p.join(c, "__cc", "left").select("user_id", "sales_region")
 
 
@@ -53,7 +54,7 @@ def user_activity_summary(profiles: DataFrame, events: DataFrame, countries: Dat
         F.count_if(canonical_event_type(F.col("event_type")) == F.lit("purchase")).alias("purchases"),
         F.max("timestamp").alias("last_event"),
     )
-    c = F.broadcast(countries.select(F.col("country_code").alias("__cc"), "sales_region"))
+    c = broadcast_if_small(countries.select(F.col("country_code").alias("__cc"), "sales_region"))
     p = profiles.select("user_id", "tier", "lifetime_value",
                         F.upper(strip_invisible(F.col("country_code"))).alias("__cc"))
     return p.join(c, "__cc", "left").join(activity, "user_id", "left").select(

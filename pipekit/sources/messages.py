@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pipekit.functions.columns import INTEGER_TEXT
+from pipekit.operators.joins import broadcast_if_small
 from pipekit.sources.files import TIMESTAMP_TEXT_FORMAT
 
 HEADER = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
@@ -165,7 +166,8 @@ def slice_message_log(log: DataFrame, topics: Sequence[str], starting_offsets="e
 
     Offsets are ``'earliest'`` / ``'latest'``, a mapping ``{(topic, partition): offset}`` or a
     DataFrame ``(topic, partition, offset)``; partitions missing from a mapping are unbounded on
-    that side. The bounds table has one row per topic partition, so it is broadcast.
+    that side. The bounds table has one row per topic partition and is broadcast when
+    its measured size allows.
     """
     spark = log.sparkSession
     df = log.filter(F.col("topic").isin(list(topics)))
@@ -174,7 +176,7 @@ def slice_message_log(log: DataFrame, topics: Sequence[str], starting_offsets="e
         bounds = _bounds_frame(spark, offsets, name)
         if bounds is None:
             continue
-        df = df.join(F.broadcast(bounds), ["topic", "partition"], "left")
+        df = df.join(broadcast_if_small(bounds), ["topic", "partition"], "left")
         df = df.filter(F.col(name).isNull() | keep(F.col("offset"), F.col(name))).drop(name)
     return df.select(*[c for c in log.columns])
 

@@ -15,7 +15,7 @@ from pipekit.sources.messages import MESSAGE_SCHEMA, read_message_log_folder
 from pipekit.streaming.message_log import (consume_message_log, event_messages, first_deliveries,
                                            live_event_windows, write_log_segments)
 from pipekit.streaming.profiles import stream_profile_changes
-from pipekit.streaming.sources import stage_in_order, stream_parquet
+from pipekit.streaming.sources import order_values, stage_batch, stream_parquet
 from pipekit.streaming.windows import (WINDOW_COLUMNS, read_closed_windows, read_latest_per_window,
                                        run_event_windows, windowed_counts)
 
@@ -68,13 +68,16 @@ def stream_message_windows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each feed batch lands as a new folder and one availableNow trigger on the same checkpoint
+    takes it in, so every micro-batch holds exactly one batch_id, in batch order."""
     base = work_dir(spark, "profile_stream")
     table = VersionedTable(spark, f"{base}/user_profiles")
     table.write(read_table(spark, root, "user_profiles"))
     changes = read_table(spark, root, "profile_updates")
-    stage_in_order(changes, f"{base}/feed", "batch_id")
-    stream = spark.readStream.schema(changes.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/feed/*")
-    stream_profile_changes(spark, stream, table, f"{base}/checkpoint", f"{base}/quarantine")
+    for batch_id in order_values(changes, "batch_id"):
+        stage_batch(changes, f"{base}/feed", "batch_id", batch_id)
+        stream = spark.readStream.schema(changes.schema).parquet(f"{base}/feed/*")
+        stream_profile_changes(spark, stream, table, f"{base}/checkpoint", f"{base}/quarantine")
     return table.read()
 
 

@@ -16,8 +16,12 @@ from pipekit.streaming.windows import windowed_counts
 
 def write_log_segments(log: DataFrame, path: str, messages_per_segment: int) -> None:
     """Store a message log as segment files of at most ``messages_per_segment`` messages, each
-    covering an offset range of one topic partition (so a file stream can be rate limited)."""
-    ordered = log.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+    covering an offset range of one topic partition (so a file stream can be rate limited).
+
+    Range partitioning on (topic, partition, offset) splits a hot topic partition into several
+    offset ranges, each written by its own task."""
+    ordered = (log.repartitionByRange("topic", "partition", "offset")
+               .sortWithinPartitions("topic", "partition", "offset"))
     ordered.write.mode("errorifexists").option("maxRecordsPerFile", int(messages_per_segment)).parquet(path)
 
 

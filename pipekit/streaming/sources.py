@@ -35,11 +35,16 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.parquet(path)
 
 
-def stage_in_order(df: DataFrame, path: str, order_column: str) -> list:
-    """Write ``df`` as one file per value of ``order_column``, in ascending order, so a file stream
-    with ``maxFilesPerTrigger=1`` delivers one value per micro-batch, in order. Returns the values."""
-    values = [r[0] for r in df.select(order_column).distinct().orderBy(order_column).collect()]
-    for v in values:
-        part = df.filter(df[order_column] == v) if v is not None else df.filter(df[order_column].isNull())
-        part.coalesce(1).write.mode("errorifexists").parquet(f"{path}/{order_column}-{v}")
-    return values
+def order_values(df: DataFrame, order_column: str) -> list:
+    """The distinct values of ``order_column`` in ascending order (one per feed batch, so few)."""
+    return [r[0] for r in df.select(order_column).distinct().orderBy(order_column).collect()]
+
+
+def stage_batch(df: DataFrame, path: str, order_column: str, value) -> str:
+    """Write the rows of one ``order_column`` value as a new folder below ``path``, as a feed
+    delivers one batch. The write runs in parallel over the input's partitions, however large the
+    batch. Returns the folder."""
+    rows = df.filter(df[order_column] == value) if value is not None else df.filter(df[order_column].isNull())
+    folder = f"{path}/{order_column}-{value}"
+    rows.write.mode("errorifexists").parquet(folder)
+    return folder
