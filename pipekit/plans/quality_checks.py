@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.functions import canonical_event_type
+from pipekit.functions import canonical_event_type, parse_decimal_text
 from pipekit.operators import quality
 from pipekit.operators.schema import avro_record_to_struct, schema_differences, spelling_report
 from pipekit.operators.schema_records import LANDING_AVSC
@@ -15,6 +15,8 @@ from pipekit.session import read_table, work_dir
 from pipekit.sources.files import write_parquet
 
 EMAIL_PATTERN = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}$"
+# A number written with comma thousands separators, such as 1,250.00.
+THOUSANDS_TEXT = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$"
 USER_ID_PATTERN = r"^user_[0-9]{10}$"
 
 EVENTS_REPORT_CONFIG = {
@@ -104,3 +106,37 @@ def schema_conformance_job(spark: SparkSession, root: str) -> DataFrame:
 def enum_conformance_job(spark: SparkSession, root: str) -> DataFrame:
     return spelling_report(read_table(spark, root, "user_events"), "event_type",
                            read_table(spark, root, "event_types"), "event_type", canonical_event_type)
+
+
+def value_text_classes(records: DataFrame) -> DataFrame:
+    """Per source_system: how the landing records' ``data['value']`` text reads.
+
+    Each record falls in one class, first match: ``missing`` (no data, no value key or a null value),
+    ``empty`` (blank), ``not_applicable`` ('n/a' in any case), ``thousands_separator`` (such as
+    '1,250.00'), ``other_text`` (any other text the curated transform cannot read) or readable.
+    Readable values are further counted when written with an exponent ('1e3') or below zero. The
+    unreadable share is the part of the records whose value the transform drops. One map-side
+    combined aggregate over the records; a source holding most rows is no hotter than any other.
+    """
+    raw = F.col("data").getItem("value")
+    text = F.trim(raw)
+    number = parse_decimal_text(raw)
+    klass = (F.when(raw.isNull(), "missing")
+             .when(text == F.lit(""), "empty")
+             .when(F.lower(text) == F.lit("n/a"), "not_applicable")
+             .when(text.rlike(THOUSANDS_TEXT), "thousands_separator")
+             .when(number.isNull(), "other_text"))
+    df = records.select("source_system", klass.alias("__class"), number.alias("__number"), text.alias("__text"))
+    per_source = df.groupBy("source_system").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("__class").isNull()).alias("readable"),
+        F.count_if(F.col("__number").isNotNull() & F.lower(F.col("__text")).contains("e")).alias("exponent_form"),
+        F.count_if(F.col("__number") < 0).alias("negative"),
+        *[F.count_if(F.col("__class") == F.lit(c)).alias(c)
+          for c in ("missing", "empty", "not_applicable", "thousands_separator", "other_text")],
+    )
+    return per_source.withColumn("unreadable_share", (F.col("records") - F.col("readable")) / F.col("records"))
+
+
+def landing_value_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    return value_text_classes(read_table(spark, root, "landing_records"))
