@@ -3,6 +3,7 @@ positions, live windowed counts, publishing event rows, and removal of redeliver
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,12 @@ def first_deliveries(spark: SparkSession, output_path: str, watermark_delay_seco
     watermark (its first delivery is less than the delay behind the latest broker time seen) is
     dropped, and so are rows older than the watermark. Output of micro-batch n is written to its
     own folder, replaced on replay, and replays ignore their own earlier output.
+
+    Each micro-batch also records the latest broker time it emitted in a one-row file, so the next
+    one reads only the earlier outputs that can still hold rows within the watermark; the state
+    read per micro-batch stays the size of one watermark delay, however long the stream runs.
     """
+    marks_path = f"{output_path}/_latest_emitted"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_json_value(batch).filter(F.col("event_id").isNotNull()).select(
@@ -86,15 +92,24 @@ def first_deliveries(spark: SparkSession, output_path: str, watermark_delay_seco
             F.col("msg_offset").alias("offset"), F.col("msg_timestamp").alias("timestamp"))
         first = keep_top(parsed, ["event_id"], [F.col("timestamp").asc(), F.col("topic").asc(),
                                                 F.col("partition").asc(), F.col("offset").asc()])
-        has_earlier = False
-        if path_exists(spark, output_path):
-            earlier = spark.read.parquet(output_path).filter(F.col("batch_id") < F.lit(batch_id))
-            has_earlier = bool(earlier.take(1))
-        if has_earlier:
-            latest_seen = earlier.agg(F.max("timestamp")).first()[0]
-            horizon = F.lit(latest_seen) - F.expr(f"INTERVAL {watermark_delay_seconds} SECONDS")
-            live_state = earlier.filter(F.col("timestamp") >= horizon).select("event_id")
-            first = first.filter(F.col("timestamp") >= horizon).join(live_state, "event_id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        marks = []
+        if path_exists(spark, marks_path):
+            marks = [(r["batch_id"], r["latest"]) for r in spark.read.parquet(marks_path)
+                     .filter(F.col("batch_id") < F.lit(batch_id)).filter(F.col("latest").isNotNull()).collect()]
+        if marks:
+            latest_seen = max(latest for _, latest in marks)
+            horizon_value = latest_seen - dt.timedelta(seconds=watermark_delay_seconds)
+            horizon = F.lit(horizon_value)
+            live = [f"{output_path}/batch_id={b}" for b, latest in marks if latest >= horizon_value]
+            first = first.filter(F.col("timestamp") >= horizon)
+            if live:
+                live_state = (spark.read.option("basePath", output_path).parquet(*live)
+                              .filter(F.col("timestamp") >= horizon).select("event_id"))
+                first = first.join(live_state, "event_id", "left_anti")
+        target = f"{output_path}/batch_id={batch_id}"
+        first.write.mode("overwrite").parquet(target)
+        latest = spark.read.parquet(target).agg(F.max("timestamp").alias("latest"))
+        latest.select(F.lit(batch_id).alias("batch_id"), "latest").write.mode("overwrite").parquet(
+            f"{marks_path}/batch={batch_id}")
 
     return process

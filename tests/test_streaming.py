@@ -138,3 +138,27 @@ def test_first_delivery_wins(spark, tmp_path):
     process(batch.withColumn("offset", F.col("offset") + 100), 1)
     got = [tuple(r) for r in spark.read.parquet(out).select("event_id", "topic", "partition", "offset").collect()]
     assert got == [("e1", "clickstream.events", 3, 9)]
+
+
+
+def test_first_delivery_state_expires_with_the_watermark(spark, tmp_path):
+    ts = dt.datetime(2026, 11, 5, tzinfo=dt.timezone.utc)
+
+    def message(event_id, offset, at):
+        return (b"u", json.dumps({"event_id": event_id}).encode(), "clickstream.events", 0, offset, at, 0, None)
+
+    out = str(tmp_path / "first")
+    process = first_deliveries(spark, out, watermark_delay_seconds=3600)
+    process(spark.createDataFrame([message("e1", 1, ts)], MESSAGE_SCHEMA), 0)
+    process(spark.createDataFrame([message("e2", 2, ts + dt.timedelta(hours=2))], MESSAGE_SCHEMA), 1)
+    third = spark.createDataFrame([
+        message("e1", 3, ts + dt.timedelta(hours=2, seconds=1)),   # first delivery is past the watermark: new again
+        message("e2", 4, ts + dt.timedelta(hours=2, seconds=2)),   # still within it: a redelivery
+        message("e3", 5, ts + dt.timedelta(minutes=30)),           # older than the watermark: dropped
+    ], MESSAGE_SCHEMA)
+    process(third, 2)
+    expected = [("e1", 1, 0), ("e1", 3, 2), ("e2", 2, 1)]
+    read = spark.read.parquet(out).select("event_id", "offset", "batch_id")
+    assert sorted(tuple(r) for r in read.collect()) == expected
+    process(third, 2)   # a replay of the last micro-batch changes nothing
+    assert sorted(tuple(r) for r in spark.read.parquet(out).select("event_id", "offset", "batch_id").collect()) == expected
