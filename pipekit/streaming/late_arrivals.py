@@ -15,7 +15,8 @@ whole table would run in a single task, so the running maximum is taken in two l
    aggregated pass gives the newest event time per block (one row per block);
 2. a window over that block table, ordered by file and block, carries the newest event time of all
    earlier blocks into each block. It runs in one task, over one row per block (a 100 TB history
-   cut into blocks of a million rows gives a few hundred thousand rows);
+   cut into blocks of a million rows gives a few hundred thousand rows), written once to the
+   session's checkpoint folder;
 3. the carry-in joins back by block (broadcast only when the block table's row count is checked
    small, else a shuffle join on the block key), and a window partitioned by the same key and
    ordered by row position adds the newest event time of earlier rows of the block. The window
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipekit.operators.joins import broadcast_if_small
-from pipekit.session import table_path
+from pipekit.session import checkpoint_root, table_path
 
 REPORT_COLUMNS = ["event_date", "event_rows", "late_rows", "closed_window_rows", "late_share",
                   "max_delay_seconds"]
@@ -53,11 +54,14 @@ def watermark_met(rows: DataFrame, block_rows: int = 1 << 20) -> DataFrame:
     ``rows`` has ``event_time``, ``file_path`` and ``row_index``; arrival order is (file_path,
     row_index).
     """
+    checkpoint_root(rows.sparkSession)
     blocked = rows.withColumn("block", F.expr(f"row_index div {int(block_rows)}"))
     block_keys = ["file_path", "block"]
     per_block = blocked.groupBy(*block_keys).agg(F.max("event_time").alias("block_newest"))
     earlier_blocks = Window.orderBy(*block_keys).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(*block_keys, F.max("block_newest").over(earlier_blocks).alias("carry_in"))
+    # Written once to the checkpoint folder: the size check and the join then read the small table
+    # instead of scanning the events again.
+    carry = per_block.select(*block_keys, F.max("block_newest").over(earlier_blocks).alias("carry_in")).checkpoint()
     joined = blocked.join(broadcast_if_small(carry), block_keys, "inner")
     earlier_rows = Window.partitionBy(*block_keys).orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
     return joined.withColumn(
