@@ -76,6 +76,38 @@ def conformance_report(violations: DataFrame) -> DataFrame:
     return violations.select("topic", "partition", "offset", F.explode("reasons").alias("reason"))
 
 
+LATENCY_SLA_SECONDS = 30 * 60  # the pipelines' end-to-end latency objective: 30 minutes
+
+
+def delivery_latency(messages: DataFrame, sla_seconds: int = LATENCY_SLA_SECONDS) -> DataFrame:
+    """Delivery delay of the live topic per topic, partition and delivery (broker-time) date.
+
+    The delay of a message is its broker time minus the event time in its JSON payload. Every
+    delivery counts, redeliveries included, since each one reached consumers that late. Messages
+    without a readable event time (corrupt payloads, missing or non-integer ``timestamp``) count in
+    ``messages`` only. ``ahead_messages`` have a broker time before their event time (producer
+    clocks ahead); ``over_sla_messages`` arrived more than ``sla_seconds`` after the event.
+
+    One grouped aggregation with map-side partial aggregates: a heavy partition (one hot account
+    writes to one partition) is combined inside every scan task before the small shuffle.
+    """
+    parsed = msg.parse_json_value(messages)
+    delay = ((F.unix_micros("msg_timestamp") - F.unix_micros("event_time")) / F.lit(1_000_000.0))
+    timed = delay.isNotNull()
+    out = parsed.groupBy(
+        F.col("msg_topic").alias("topic"), F.col("msg_partition").alias("partition"),
+        F.to_date("msg_timestamp").alias("delivery_date"),
+    ).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(timed, 1)).alias("timed_messages"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+        F.count(F.when(delay < 0, 1)).alias("ahead_messages"),
+        F.count(F.when(delay > F.lit(float(sla_seconds)), 1)).alias("over_sla_messages"),
+    )
+    return out.withColumn("over_sla_share", F.try_divide(F.col("over_sla_messages"), F.col("timed_messages")))
+
+
 def profile_messages(profiles: DataFrame, topic: str = PROFILE_TOPIC) -> DataFrame:
     """Profile rows as messages keyed by user_id with a ``source`` header."""
     return msg.encode_messages(profiles, topic, key_column="user_id", value_columns=list(PROFILE_VALUE_COLUMNS),
@@ -105,6 +137,10 @@ def publish_payload_job(spark: SparkSession, root: str, topic: str = PROFILE_TOP
     return msg.read_message_log_folder(spark, log_path).select("key", "value", "topic", "headers")
 
 
+def delivery_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_latency(read_table(spark, root, "topic_messages"))
+
+
 def message_log_batch_job(spark: SparkSession, root: str, topics=("clickstream.events",)) -> DataFrame:
     log = read_table(spark, root, "topic_messages")
     starts = msg.partition_midpoints(log, topics)
