@@ -12,16 +12,18 @@ The watermark a row meets is a running maximum over arrival order. One ordered w
 whole table would run in a single task, so the running maximum is taken in two levels:
 
 1. rows are cut into blocks of ``block_rows`` consecutive rows of one file, and one partially
-   aggregated pass gives the newest event time per block (one row per block);
-2. a window over that block table, ordered by file and block, carries the newest event time of all
-   earlier blocks into each block. It runs in one task, over one row per block (a 100 TB history
-   cut into blocks of a million rows gives a few hundred thousand rows), written once to the
-   session's checkpoint folder;
-3. the carry-in joins back by block (broadcast only when the block table's row count is checked
-   small, else a shuffle join on the block key), and a window partitioned by the same key and
-   ordered by row position adds the newest event time of earlier rows of the block. The window
-   reuses the join's partitioning, so the events are shuffled once, and no task holds more than
-   ``block_rows`` rows of one block however skewed users or dates are.
+   aggregated pass gives the newest event time per block (one row per block, written once to the
+   session's checkpoint folder). When that table has more rows than the broadcast bound, blocks
+   are merged (on the small table, not the events) until it fits;
+2. a window over the block table, ordered by file and block, numbers the blocks and carries the
+   newest event time of all earlier blocks into each block. It runs in one task over the block
+   table, which holds at most the broadcast bound of rows unless the files alone outnumber it;
+3. the carry-in and block number join the events map-side (broadcast of the size-checked block
+   table), and a window partitioned by block number and ordered by row position adds the newest
+   event time of earlier rows of the block. The events are shuffled once, keyed by one long, and
+   no task holds more than one block however skewed users or dates are. Only with more files than
+   the bound does the join become a shuffle join on (file, block), whose partitioning the window
+   then reuses.
 
 Rows without event time are counted under a null date; they neither move the watermark nor are late.
 """
@@ -31,7 +33,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipekit.operators.joins import broadcast_if_small
+from pipekit.operators.joins import BROADCAST_MAX_ROWS
 from pipekit.session import checkpoint_root, table_path
 
 REPORT_COLUMNS = ["event_date", "event_rows", "late_rows", "closed_window_rows", "late_share",
@@ -48,33 +50,50 @@ def read_in_arrival_order(spark: SparkSession, path: str, time_column: str = "ti
     )
 
 
-def watermark_met(rows: DataFrame, block_rows: int = 1 << 20) -> DataFrame:
+def watermark_met(rows: DataFrame, block_rows: int = 1 << 20,
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Each row with ``newest_before``: the newest event time among all rows that arrived before it.
 
     ``rows`` has ``event_time``, ``file_path`` and ``row_index``; arrival order is (file_path,
-    row_index).
+    row_index). The result keeps the columns of ``rows`` except ``file_path``.
     """
     checkpoint_root(rows.sparkSession)
+    keys = ["file_path", "block"]
+    per_block = (rows.groupBy("file_path", F.expr(f"row_index div {int(block_rows)}").alias("block"))
+                 .agg(F.max("event_time").alias("block_newest")).checkpoint())
+    blocks = per_block.count()
+    factor = -(-blocks // max(1, max_broadcast_rows))
+    if factor > 1:
+        # Coarser blocks keep the block table within the broadcast bound; blocks grow instead.
+        per_block = (per_block.groupBy("file_path", F.expr(f"block div {factor}").alias("block"))
+                     .agg(F.max("block_newest").alias("block_newest")).checkpoint())
+        block_rows *= factor
+        blocks = per_block.count()
+    in_order = Window.orderBy(*keys)
+    carry = per_block.select(
+        *keys, F.row_number().over(in_order).alias("block_no"),
+        F.max("block_newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("carry_in"),
+    ).checkpoint()
     blocked = rows.withColumn("block", F.expr(f"row_index div {int(block_rows)}"))
-    block_keys = ["file_path", "block"]
-    per_block = blocked.groupBy(*block_keys).agg(F.max("event_time").alias("block_newest"))
-    earlier_blocks = Window.orderBy(*block_keys).rowsBetween(Window.unboundedPreceding, -1)
-    # Written once to the checkpoint folder: the size check and the join then read the small table
-    # instead of scanning the events again.
-    carry = per_block.select(*block_keys, F.max("block_newest").over(earlier_blocks).alias("carry_in")).checkpoint()
-    joined = blocked.join(broadcast_if_small(carry), block_keys, "inner")
-    earlier_rows = Window.partitionBy(*block_keys).orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
-    return joined.withColumn(
-        "newest_before", F.greatest(F.col("carry_in"), F.max("event_time").over(earlier_rows))
-    ).drop("carry_in", "block")
+    if blocks <= max_broadcast_rows:
+        # Map-side join; the window then shuffles the rows by one long instead of the file path.
+        joined = blocked.join(F.broadcast(carry), keys, "inner").drop(*keys)
+        partition = ["block_no"]
+    else:
+        # Too many files to broadcast their blocks: a shuffle join whose partitioning the window reuses.
+        joined = blocked.join(carry.drop("block_no"), keys, "inner")
+        partition = keys
+    earlier_rows = Window.partitionBy(*partition).orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
+    met = joined.withColumn("newest_before", F.greatest(F.col("carry_in"), F.max("event_time").over(earlier_rows)))
+    return met.drop("carry_in", "block_no", *keys)
 
 
 def late_arrival_report(rows: DataFrame, delay_seconds: int = 120, window_seconds: int = 60,
-                        block_rows: int = 1 << 20) -> DataFrame:
+                        block_rows: int = 1 << 20, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Per event date: rows, rows behind the watermark they meet, rows whose window had closed,
     the late share and the largest distance (seconds) between a late row's event time and the
     newest event time seen before it."""
-    met = watermark_met(rows, block_rows)
+    met = watermark_met(rows, block_rows, max_broadcast_rows)
     ts_us = F.unix_micros("event_time")
     watermark_us = F.unix_micros("newest_before") - F.lit(delay_seconds * 1_000_000)
     window_us = F.lit(window_seconds * 1_000_000)

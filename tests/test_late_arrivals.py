@@ -71,6 +71,15 @@ def test_matches_brute_force_replay_over_files(spark, tmp_path):
         assert_same_rows(spark_rows(report), expected)
 
 
+def test_coarser_blocks_and_shuffle_join(spark, tmp_path):
+    """20 one-row blocks against bounds that merge blocks (8) or exceed even one block per file (2, 5)."""
+    folder = write_files(str(tmp_path / "events"))
+    expected = brute_force()
+    for bound in (2, 5, 8, 20):
+        report = late_arrival_report(read_in_arrival_order(spark, folder), block_rows=1, max_broadcast_rows=bound)
+        assert_same_rows(spark_rows(report), expected)
+
+
 def test_other_delay_and_window(spark, tmp_path):
     folder = write_files(str(tmp_path / "events"))
     report = late_arrival_report(read_in_arrival_order(spark, folder), delay_seconds=30, window_seconds=300,
