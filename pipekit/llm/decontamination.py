@@ -11,6 +11,7 @@ are verified by the exact share of the item's shingles that the whole document c
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -118,25 +119,44 @@ def _match_batches(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return match
 
 
+def _keep_batches(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordTable(hash_words)
+        for batch in batches:
+            own = (shingles(hashes(words_of(text.as_py()))) for text in batch.column("text"))
+            yield batch.filter(pa.array([not len(s) or not index.value.matches(s) for s in own], pa.bool_()))
+    return keep
+
+
+def _item_indexes(benchmark: DataFrame) -> Iterator:
+    """Indexes over slices of about ``ITEMS_PER_PASS`` items, each sent to the tasks."""
+    sc = benchmark.sparkSession.sparkContext
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    for k in range(passes):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
+        yield sc.broadcast(ItemIndex([(r.item_id, r.text) for r in own.collect()]))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Documents that contain benchmark items: ``id_col``, ``item_id``, ``containment`` (0.8 to 1).
 
     ``containment`` is the share of the item's distinct five-word shingles found in the document. Items of
     fewer than five words count as one shingle of all their words and match only such a whole text. Null and
-    empty texts match nothing. The items go to the tasks in slices of about ``ITEMS_PER_PASS`` items, each
-    with its own pass over the documents, so a benchmark collection of any size fits in memory.
+    empty texts match nothing. Every slice of the items makes its own pass over the documents, so a benchmark
+    collection of any size fits in memory.
     """
-    spark = docs.sparkSession
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    found = None
-    for k in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
-        index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, r.text) for r in own.collect()]))
-        part = (docs.where("text is not null").select(F.col(id_col).cast("long").alias("id"), "text")
-                .mapInArrow(_match_batches(index), "id long, item_id long, containment double"))
-        found = part if found is None else found.unionByName(part)
-    return found.withColumnRenamed("id", id_col)
+    texts = docs.where("text is not null").select(F.col(id_col).cast("long").alias("id"), "text")
+    found = [texts.mapInArrow(_match_batches(index), "id long, item_id long, containment double")
+             for index in _item_indexes(benchmark)]
+    return reduce(DataFrame.unionByName, found).withColumnRenamed("id", id_col)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (text and any other columns) that contain no benchmark item."""
+    for index in _item_indexes(benchmark):
+        docs = docs.mapInArrow(_keep_batches(index), docs.schema)
+    return docs
 
 
 def benchmark_matches_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -22,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.llm.words import WordTable, hash_words, mix, shingles, words_of
@@ -69,6 +69,11 @@ def order_sketches(labelled: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def _content() -> Column:
+    """Hash of the text; rows with equal texts are one node of the graph of links."""
+    return F.unhex(F.md5(F.col("text")))
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordTable(hash_words)
     for batch in batches:
@@ -175,18 +180,10 @@ def _unsettled_pairs(members: DataFrame, classes: DataFrame, sketches: DataFrame
             .applyInPandas(_similar_in_block, "a binary, b binary").distinct())
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Class of every row of ``docs`` (``id_col``, text): rows of a class are linked by near copies.
-
-    Returns ``id_col``, ``class_id`` (smallest id of the class), ``class_rows`` and ``keep`` (true for one
-    row of each class). Equal texts always share a class. A null text belongs to no copy: the row is a class
-    of its own and stays. Texts without words match only equal texts. Rows that repeat an id keep their own
-    classes by text; an empty table gives an empty result.
-    """
+def _text_classes(docs: DataFrame, path: str) -> DataFrame:
+    """Class of every text that has near copies, as (content, class); both are text hashes."""
     spark = docs.sparkSession
-    path = work_dir(spark, "near-duplicates")
-    content = F.unhex(F.md5("text"))
-    texts = docs.where("text is not null").select(content.alias("content"), "text")
+    texts = docs.where("text is not null").select(_content().alias("content"), "text")
     texts.mapInArrow(_sketch_batches, "content binary, keys array<bigint>, profile binary").write.parquet(
         f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
@@ -196,24 +193,53 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame
                .where("leader <> last"))
     members.join(leaders, "key").select("key", "leader", "content").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
-    stars = members.where("leader <> content").select(F.col("leader").alias("a"), F.col("content").alias("b"))
-    links = _verify(spark, stars.distinct(), texts, f"{path}/stars").select("a", "b")
+    stars = members.where("leader <> content").select(F.col("leader").alias("a"), F.col("content").alias("b")).distinct()
+    links = _verify(spark, stars, texts, f"{path}/stars").select("a", "b")
     classes = connected_components(links, "a", "b").toDF("content", "class")
 
-    compared = stars.distinct()
-    rest = _unsettled_pairs(members.select("key", "content"), classes, sketches).join(compared, ["a", "b"], "left_anti")
+    rest = _unsettled_pairs(members.select("key", "content"), classes, sketches).join(stars, ["a", "b"], "left_anti")
     more = _verify(spark, rest, texts, f"{path}/rest").select("a", "b")
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more), "a", "b").toDF("content", "class")
+    return classes
 
-    rows = (docs.select(F.col(id_col), content.alias("content"), F.monotonically_increasing_id().alias("row"))
-            .join(classes, "content", "left")
-            .withColumn("class", F.coalesce("class", "content",
-                                            F.encode(F.concat(F.lit("row "), F.col("row")), "UTF-8"))))
-    firsts = rows.groupBy("class").agg(F.min(F.struct(F.col(id_col).alias("id"), "row")).alias("first"),
-                                       F.count("*").alias("class_rows"))
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Class of every row of ``docs`` (``id_col``, text): rows of a class are linked by near copies.
+
+    Returns ``id_col``, ``class_id`` (smallest id of the class), ``class_rows`` and ``keep`` (true for one
+    row of each class). Equal texts always share a class. A null text belongs to no copy: the row is a class
+    of its own and stays. Texts without words match only equal texts. Rows that repeat an id keep their own
+    classes by text; an empty table gives an empty result.
+    """
+    spark = docs.sparkSession
+    path = work_dir(spark, "near-duplicates")
+    classes = _text_classes(docs, path)
+    (docs.select(F.col(id_col).alias("id"), _content().alias("content"), F.monotonically_increasing_id().alias("row"))
+     .join(classes, "content", "left").withColumn("class", _own_class(F.col("row"))).write.parquet(f"{path}/rows"))
+    rows = spark.read.parquet(f"{path}/rows")
+    firsts = rows.groupBy("class").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("class_rows"))
     return rows.join(firsts, "class").select(
-        id_col, F.col("first.id").alias("class_id"), "class_rows", (F.col("first.row") == F.col("row")).alias("keep"))
+        F.col("id").alias(id_col), F.col("first.id").alias("class_id"), "class_rows",
+        (F.col("first.row") == F.col("row")).alias("keep"))
+
+
+def _own_class(row: Column) -> Column:
+    """Class of a row by its text's class, its text, or, without a text, the row itself."""
+    return F.coalesce("class", "content", F.encode(F.concat(F.lit("row "), row.cast("string")), "UTF-8"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` (doc_id, text and any other columns) for each class: that of its smallest id."""
+    path = work_dir(docs.sparkSession, "near-duplicates")
+    keyed = docs.where("text is not null").withColumn("_content", _content())
+    classes = _text_classes(docs.select("text"), path)
+    kept = (keyed.select("doc_id", F.col("_content").alias("content")).join(classes, "content", "left")
+            .groupBy(F.coalesce("class", "content").alias("class")).agg(F.min(F.struct("doc_id", "content")).alias("first"))
+            .select(F.col("first.doc_id").alias("_kept_id"), F.col("first.content").alias("_content")))
+    one = (keyed.join(kept, "_content").where(F.col("doc_id").eqNullSafe(F.col("_kept_id")))
+           .dropDuplicates(["_content"]).select(docs.columns))
+    return one.unionByName(docs.where("text is null"))
 
 
 def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -243,6 +243,31 @@ def _score_batches(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return score
 
 
+def filter_toxic(docs: DataFrame, model: ToxicityModel, below: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` (text and any other columns) whose text scores below ``below``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _score_batches(shared)
+        for batch, scored in _beside(batches, score):
+            yield batch.filter(pa.array(scored.column("score").to_numpy(zero_copy_only=False) < below))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
+def _beside(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Each batch with what ``function`` makes of its texts."""
+    held: list[pa.RecordBatch] = []
+
+    def texts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held.append(batch)
+            yield batch.select(["text"])
+
+    for made in function(texts()):
+        yield held.pop(), made
+
+
 def sample_labelled(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> list:
     """About ``most`` rows (text, toxic) of ``labelled``, chosen by a hash of the text; all if there are fewer."""
     rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
