@@ -26,7 +26,7 @@ from pipekit.session import read_table
 
 TREES = 32
 BITS = 64
-CANDIDATE_SHARE = 0.6
+CANDIDATE_SHARE = 0.75
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 4096
 

@@ -96,10 +96,13 @@ class BloomCascade:
         return answer
 
 
-def _keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """All keys a rule for this host and path could have, longest first, then by the longer host."""
+def _keys(host: Column, path: Column, path_lengths: list[int], most_labels: int) -> Column:
+    """All keys a rule for this host and path could have, longest first, then by the longer host.
+
+    Rules have at most ``most_labels`` labels in their host, so longer parent domains give no key.
+    """
     labels = F.split(host, r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)),
+    parents = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)),
                           lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     begins = F.array(*(F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths))
     keys = F.flatten(F.transform(parents, lambda h: F.transform(
@@ -124,7 +127,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id") -> D
     split = split.withColumns({"host": F.coalesce("host", F.lit("")), "path": F.coalesce("path", F.lit(""))})
     if not lengths:
         return split.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
-    keys = _keys(F.col("host"), F.col("path"), lengths)
+    most_labels = rules.agg(F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\.")))).first()[0]
+    keys = _keys(F.col("host"), F.col("path"), lengths, most_labels)
     listed = BloomCascade(rules.select("key"), split.select(F.explode(keys).alias("key")))
     blocked = BloomCascade(rules.where("verdict = 'block'").select("key"), rules.select("key"))
     rule = F.get(F.filter(keys, listed.holds), F.lit(0))
