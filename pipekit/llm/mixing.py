@@ -73,9 +73,11 @@ def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
                .withColumn("slots", F.col("passes") * F.col("blocks")
                            + F.least("blocks", F.round(F.col("rest") / block_words)).cast("long"))
                .withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS)))
+    # few rows become very many slots: their own size says nothing about the tasks they need
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = (planned.where("slots > 0")
              .withColumn("first", F.explode(F.expr(f"sequence(0, slots - 1, {SLOTS_PER_ROW})")))
-             .repartition("source_number", "first")
+             .repartition(tasks, "source_number", "first")
              .withColumn("slot", F.explode(F.expr(f"sequence(first, least(first + {SLOTS_PER_ROW}, slots) - 1)"))))
     multipliers = F.filter(F.array(*(F.lit(p).cast("long") for p in MULTIPLIERS)), lambda p: F.col("blocks") % p != 0)
     draw = F.xxhash64("source_number", F.floor(F.col("slot") / F.col("blocks")), F.lit("order"))
@@ -113,7 +115,7 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
                           - F.greatest("start", F.col("block") * block_words))
               .select("source_number", "block", "words", "part", "row"))
     uses = mix_slots(targets, block_words).groupBy("source_number", "block").agg(F.count("*").alias("uses"))
-    taken = (pieces.join(uses, ["source_number", "block"]).groupBy("source_number", "part", "row")
+    taken = (pieces.join(uses.hint("merge"), ["source_number", "block"]).groupBy("source_number", "part", "row")
              .agg(F.sum(F.col("words") * F.col("uses")).alias("taken")))
     return begun.join(taken, ["source_number", "part", "row"], "left").select(
         "doc_id", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
