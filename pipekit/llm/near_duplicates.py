@@ -6,10 +6,11 @@ share a sketch when they share shingles *and* their order. Texts that share a sk
 They are near copies when the longest common subsequence of their shingles, found within the band a
 similar pair cannot leave, makes up at least 0.8 of all their shingles.
 
-Groups of copies may hold a large part of the corpus, so candidates of a bucket are first compared
-with one leader only. That joins nearly every true group. Members of a bucket which are then still in
-different classes are compared with one another in blocks inside the tasks, where a bound from their
-shingle profiles discards almost all pairs before any text is read. No link between texts that share
+Groups of copies may hold a large part of the corpus, so the candidates of a bucket are compared with
+one leader only, and with another one each turn until hardly any of them match. That settles nearly
+every true group. Members of a bucket which are then still in different classes are compared with one another
+in blocks inside the tasks, where a bound from their shingle profiles discards almost all pairs before
+any text is read. No link between texts that share
 a sketch is lost, and no bucket is capped.
 """
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,8 @@ SKETCHES = 20
 SKETCH_SHINGLES = 5
 SHORT_TEXT = 10
 PROFILE_BINS = 256
+PROFILE_BITS = 2048
+SETTLING_SHARE = 0.01
 BLOCK_ROWS = 4096
 
 _SEEDS = mix(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -74,6 +78,22 @@ def _content() -> Column:
     return F.unhex(F.md5(F.col("text")))
 
 
+def _profile(labelled: np.ndarray) -> bytes:
+    """Number of shingles, their counts in a few bins, and a bit for each of many more bins that holds any."""
+    counts = np.bincount((labelled & np.uint64(PROFILE_BINS - 1)).astype(np.int64), minlength=PROFILE_BINS)
+    bits = np.zeros(PROFILE_BITS, dtype=np.uint8)
+    bits[((labelled >> np.uint64(20)) & np.uint64(PROFILE_BITS - 1)).astype(np.int64)] = 1
+    return b"".join([np.int64(len(labelled)).tobytes(), np.packbits(bits).tobytes(),
+                     np.minimum(counts, 255).astype(np.uint8).tobytes()])
+
+
+def _read_profiles(profiles: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sizes, bits (as 64-bit words) and bin counts of all profiles."""
+    rows = np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, 8 + PROFILE_BITS // 8 + PROFILE_BINS)
+    words = np.ascontiguousarray(rows[:, :-PROFILE_BINS]).view(np.uint64)
+    return words[:, 0].astype(np.int64), words[:, 1:], rows[:, -PROFILE_BINS:]
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordTable(hash_words)
     for batch in batches:
@@ -82,15 +102,14 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             own = shingles(hashes(words_of(text.as_py())))
             if not len(own):
                 keys.append([])
-                profiles.append(bytes(PROFILE_BINS))
+                profiles.append(_profile(own))
                 continue
             labelled = label_occurrences(own)
             found = [order_sketches(labelled, SKETCH_SHINGLES)]
             if len(own) <= SHORT_TEXT:
                 found.append(order_sketches(labelled, 2))
             keys.append(np.concatenate(found).view(np.int64))
-            counts = np.bincount((own & np.uint64(PROFILE_BINS - 1)).astype(np.int64), minlength=PROFILE_BINS)
-            profiles.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+            profiles.append(_profile(labelled))
         yield pa.RecordBatch.from_arrays(
             [batch.column("content"), pa.array(keys, pa.list_(pa.int64())), pa.array(profiles, pa.binary())],
             ["content", "keys", "profile"])
@@ -150,23 +169,23 @@ def _similar_in_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs of different classes in one pair of blocks that may still be similar by their profiles."""
     first, second = key[1], key[2]
     left, right = rows[rows.block == first], rows[rows.block == second]
-    x = np.frombuffer(b"".join(left.profile), np.uint8).reshape(-1, PROFILE_BINS)
-    y = np.frombuffer(b"".join(right.profile), np.uint8).reshape(-1, PROFILE_BINS)
-    classes, contents = right["class"].to_numpy(), right.content.to_numpy()
-    size_y, full_y = y.sum(1, dtype=np.int64), (y == 255).any(1)
+    sizes, bits, bins = _read_profiles(right.profile)
+    classes, contents, full = right["class"].to_numpy(), right.content.to_numpy(), (bins == 255).any(axis=1)
     found = []
-    for row, own, label in zip(x, left.content, left["class"]):
-        size = int(row.sum(dtype=np.int64))
-        common = np.minimum(row, y).sum(1, dtype=np.int64)
-        may = (common >= SIMILARITY * (size + size_y - common)) | full_y | (row == 255).any()
-        found += [(own, other) for other in contents[may & (classes != label)] if first != second or own < other]
+    for size, own_bits, own_bins, own, label in zip(*_read_profiles(left.profile), left.content, left["class"]):
+        # every bit that only one text has stands for a shingle that the other lacks
+        common = np.minimum(size - np.bitwise_count(own_bits & ~bits).sum(axis=1, dtype=np.int64),
+                            sizes - np.bitwise_count(bits & ~own_bits).sum(axis=1, dtype=np.int64))
+        may = np.flatnonzero((common >= SIMILARITY * (size + sizes - common)) & (classes != label))
+        common = np.minimum(own_bins, bins[may]).sum(axis=1, dtype=np.int64)
+        may = may[(common >= SIMILARITY * (size + sizes[may] - common)) | full[may] | (own_bins == 255).any()]
+        found += [(own, other) for other in contents[may] if first != second or own < other]
     return pd.DataFrame([(min(p), max(p)) for p in found], columns=["a", "b"])
 
 
 def _unsettled_pairs(members: DataFrame, classes: DataFrame, sketches: DataFrame) -> DataFrame:
     """Candidates of buckets whose members still belong to different classes, each pair once."""
-    labelled = (members.join(classes, "content", "left")
-                .withColumn("class", F.coalesce("class", "content")).dropDuplicates(["key", "content"]))
+    labelled = members.join(classes, "content")
     mixed = (labelled.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"),
                                          F.count("*").alias("n")).where("low <> high"))
     parts = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
@@ -176,12 +195,35 @@ def _unsettled_pairs(members: DataFrame, classes: DataFrame, sketches: DataFrame
                .select("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
                        "block", "content", "class"))
     profiles = sketches.select("content", "profile").dropDuplicates(["content"])
-    return (blocked.join(profiles, "content").groupBy("key", "first", "second")
-            .applyInPandas(_similar_in_block, "a binary, b binary").distinct())
+    # comparing takes far longer than reading, so the tasks' number must not follow their bytes
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (blocked.join(profiles, "content").repartition(tasks, "key", "first", "second")
+            .groupBy("key", "first", "second").applyInPandas(_similar_in_block, "a binary, b binary").distinct())
+
+
+def _leader_pairs(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Each bucket's members of other classes than its leader, paired with the leader of this turn."""
+    labelled = members.join(classes, "content")
+    leaders = (labelled.groupBy("key")
+               .agg(F.min(F.struct(F.xxhash64("content", F.lit(turn)), "content", "class")).alias("leader"),
+                    F.min("class").alias("low"), F.max("class").alias("high"))
+               .where("low <> high").select("key", "leader.content", "leader.class").toDF("key", "leader", "leading"))
+    return (labelled.join(leaders, "key").where("class <> leading")
+            .select(F.least("leader", "content").alias("a"), F.greatest("leader", "content").alias("b")).distinct())
+
+
+def _merge_classes(classes: DataFrame, links: DataFrame, path: str) -> DataFrame:
+    """``classes`` after joining those that ``links`` connect, written to ``path``."""
+    between = (links.join(classes.toDF("a", "class_a"), "a").join(classes.toDF("b", "class_b"), "b")
+               .select("class_a", "class_b").distinct())
+    merged = connected_components(between, "class_a", "class_b").toDF("class", "merged")
+    (classes.join(broadcast_if_small(merged), "class", "left")
+     .select("content", F.coalesce("merged", "class").alias("class")).write.parquet(path))
+    return classes.sparkSession.read.parquet(path)
 
 
 def _text_classes(docs: DataFrame, path: str) -> DataFrame:
-    """Class of every text that has near copies, as (content, class); both are text hashes."""
+    """Class of every text that shares a sketch with another, as (content, class); both are text hashes."""
     spark = docs.sparkSession
     texts = docs.where("text is not null").select(_content().alias("content"), "text")
     texts.mapInArrow(_sketch_batches, "content binary, keys array<bigint>, profile binary").write.parquet(
@@ -189,19 +231,26 @@ def _text_classes(docs: DataFrame, path: str) -> DataFrame:
     sketches = spark.read.parquet(f"{path}/sketches")
 
     members = sketches.select(F.explode("keys").alias("key"), "content")
-    leaders = (members.groupBy("key").agg(F.min("content").alias("leader"), F.max("content").alias("last"))
-               .where("leader <> last"))
-    members.join(leaders, "key").select("key", "leader", "content").write.parquet(f"{path}/members")
+    shared = (members.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+              .where("low <> high").select("key"))
+    members.join(shared, "key").distinct().write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
-    stars = members.where("leader <> content").select(F.col("leader").alias("a"), F.col("content").alias("b")).distinct()
-    links = _verify(spark, stars, texts, f"{path}/stars").select("a", "b")
-    classes = connected_components(links, "a", "b").toDF("content", "class")
-
-    rest = _unsettled_pairs(members.select("key", "content"), classes, sketches).join(stars, ["a", "b"], "left_anti")
-    more = _verify(spark, rest, texts, f"{path}/rest").select("a", "b")
-    if not more.isEmpty():
-        classes = connected_components(links.unionByName(more), "a", "b").toDF("content", "class")
-    return classes
+    members.select("content", F.col("content").alias("class")).distinct().write.parquet(f"{path}/classes")
+    classes = spark.read.parquet(f"{path}/classes")
+
+    tried = []
+    for turn in count():
+        tried.append(f"{path}/turn-{turn}/pairs")
+        links = _verify(spark, _leader_pairs(members, classes, turn), texts, f"{path}/turn-{turn}")
+        found, pairs = links.count(), spark.read.parquet(tried[-1]).count()
+        if found:
+            classes = _merge_classes(classes, links, f"{path}/classes-{turn}")
+        if found <= SETTLING_SHARE * pairs:
+            break
+
+    rest = _unsettled_pairs(members, classes, sketches).join(spark.read.parquet(*tried), ["a", "b"], "left_anti")
+    links = _verify(spark, rest, texts, f"{path}/rest")
+    return classes if links.isEmpty() else _merge_classes(classes, links, f"{path}/classes-rest")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
