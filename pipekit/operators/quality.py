@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pipekit.session import checkpointed
+
 
 class QualityGateError(RuntimeError):
     """Raised when a fail-fast rule is violated; the run must stop before writing."""
@@ -260,7 +262,7 @@ def quality_report(df: DataFrame, config: Mapping, references: Mapping[str, Data
     for p in parts[1:]:
         report = report.unionByName(p)
     # The report is a handful of rows; materialise it once so the summary does not rescan the table.
-    report = report.checkpoint()
+    report = report.transform(checkpointed)
     threshold = config.get("score_threshold", 0.95)
     score = _ratio(F.count_if(F.col("passed")), F.count(F.lit(1)))
     summary = report.agg(F.lit("summary").alias("check"), F.lit(None).cast("string").alias("column"),

@@ -161,23 +161,29 @@ class VersionedTable:
         commits = self.commits()
         return commits[-1] if commits else None
 
-    def _commit(self, operation: str, num_rows: int, segments: list[str], schema: T.StructType,
+    def _commit(self, base: Commit | None, operation: str, num_rows: int, segments: list[str], schema: T.StructType,
                 parameters: Mapping | None = None) -> Commit:
-        latest = self.latest()
-        version = 0 if latest is None else latest.version + 1
+        """Commit the version after ``base``, the one the change was made from; fails if that version exists."""
+        version = 0 if base is None else base.version + 1
         committed_at = dt.datetime.now(dt.timezone.utc)
-        if latest is not None and committed_at <= latest.committed_at:
-            committed_at = latest.committed_at + dt.timedelta(milliseconds=1)
+        if base is not None and committed_at <= base.committed_at:
+            committed_at = base.committed_at + dt.timedelta(milliseconds=1)
         commit = Commit(version, committed_at, operation, int(num_rows), segments, schema.json(), dict(parameters or {}))
-        target = self._Path(f"{self.path}/_commits/{version:020d}.json")
-        try:
-            out = self._fs.create(target, False)
-        except Exception as exc:
-            raise VersionedTableError(f"version {version} was committed concurrently") from exc
+        # written whole under another name first, so that a crash leaves no half commit behind
+        written = self._Path(f"{self.path}/_commits/{version:020d}-{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(written, False)
         try:
             out.write(bytearray((commit.to_json() + "\n").encode("utf-8")))
         finally:
             out.close()
+        sc, hadoop = self.spark.sparkContext, self.spark._jvm.org.apache.hadoop.fs
+        no_overwrite = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        files = hadoop.FileContext.getFileContext(written.getFileSystem(sc._jsc.hadoopConfiguration()).getUri())
+        try:
+            files.rename(written, self._Path(f"{self.path}/_commits/{version:020d}.json"), no_overwrite)
+        except Exception as exc:
+            self._fs.delete(written, False)
+            raise VersionedTableError(f"version {version} was committed concurrently") from exc
         return commit
 
     def _new_segment(self) -> str:
@@ -255,7 +261,7 @@ class VersionedTable:
         latest = self.latest()
         if mode == "overwrite" or latest is None:
             segment, rows = self._write_segment(df)
-            return self._commit(operation, rows, [segment], df.schema, {"mode": mode, **(parameters or {})})
+            return self._commit(latest, operation, rows, [segment], df.schema, {"mode": mode, **(parameters or {})})
         if mode != "append":
             raise ValueError("mode must be 'overwrite' or 'append'")
         current = T.StructType.fromJson(json.loads(latest.schema))
@@ -272,7 +278,7 @@ class VersionedTable:
         aligned = df.select(*[F.col(n) if n in df.columns else F.lit(None).cast(current[n].dataType).alias(n)
                               for n in names], *[F.col(f.name) for f in extra])
         segment, rows = self._write_segment(aligned)
-        return self._commit(operation, latest.num_rows + rows,
+        return self._commit(latest, operation, latest.num_rows + rows,
                             latest.segments + [segment], schema, {"mode": "append", **(parameters or {})})
 
     def upsert(self, source: DataFrame, merge_keys: Sequence[str], update_columns: Sequence[str] | None = None,
@@ -291,7 +297,8 @@ class VersionedTable:
         repeated = source.filter(key_present).groupBy(*keys).count().filter(F.col("count") > 1)
         if repeated.take(1):
             raise VersionedTableError("the merge source holds a key more than once")
-        target = self.read()
+        base = self._resolve()
+        target = self._read_commit(base)
         tcols = target.columns
         updates = list(update_columns) if update_columns is not None else [c for c in source.columns if c not in keys]
         t = target.select(*[F.col(c).alias(f"__t_{c}") for c in tcols], F.lit(True).alias("__t_present"))
@@ -314,29 +321,30 @@ class VersionedTable:
         merged = joined.select(*out)
         segment, rows = self._write_segment(merged)
         params = {"merge_keys": keys, "update_columns": updates, "insert_all": insert_all, **(parameters or {})}
-        return self._commit("MERGE", rows, [segment], target.schema, params)
+        return self._commit(base, "MERGE", rows, [segment], target.schema, params)
 
     def delete_where(self, condition: str | Column) -> Commit:
         """Delete rows where ``condition`` is TRUE; rows where it is FALSE or NULL stay."""
         cond = F.expr(condition) if isinstance(condition, str) else condition
-        current = self.read()
+        base = self._resolve()
+        current = self._read_commit(base)
         observation = Observation(f"delete_{uuid.uuid4().hex[:8]}")
         flagged = current.observe(observation, F.count_if(F.coalesce(cond, F.lit(False))).alias("deleted"))
         kept = flagged.filter(~F.coalesce(cond, F.lit(False)))
         segment, rows = self._write_segment(kept)
         deleted = int(observation.get["deleted"])
         text = condition if isinstance(condition, str) else str(condition)
-        return self._commit("DELETE", rows, [segment], current.schema, {"condition": text, "num_deleted": deleted})
+        return self._commit(base, "DELETE", rows, [segment], current.schema, {"condition": text, "num_deleted": deleted})
 
     def restore(self, version: int | None = None, timestamp: dt.datetime | None = None) -> Commit:
         """Commit a new version whose content is an earlier version's (no data is copied)."""
         if version is None and timestamp is None:
             raise VersionedTableError("restore needs a version or a timestamp")
-        source = self._resolve(version, timestamp)
+        base, source = self._resolve(), self._resolve(version, timestamp)
         if not self.readable(source.version):
             raise VersionedTableError(f"data of version {source.version} was removed by vacuum")
         schema = T.StructType.fromJson(json.loads(source.schema))
-        return self._commit("RESTORE", source.num_rows, list(source.segments), schema,
+        return self._commit(base, "RESTORE", source.num_rows, list(source.segments), schema,
                             {"restored_version": source.version})
 
     def vacuum(self, retention_hours: float = DEFAULT_RETENTION_HOURS, allow_short_retention: bool = False,
@@ -377,8 +385,8 @@ class VersionedTable:
         each of those columns cover narrow ranges. ``where`` limits the rewrite to matching rows;
         the rest is kept as it is.
         """
-        current = self.read()
-        latest = self.latest()
+        latest = self._resolve()
+        current = self._read_commit(latest)
         files = target_files
         if files is None:
             files = max(1, -(-latest.num_rows // rows_per_file)) if rows_per_file else 1
@@ -396,7 +404,7 @@ class VersionedTable:
             laid = laid.unionByName(untouched)
         segment, rows = self._write_segment(laid)
         params = {"target_files": files, "z_order_by": list(z_order_by or []), "where": where}
-        return self._commit("OPTIMIZE", rows, [segment], current.schema, params)
+        return self._commit(latest, "OPTIMIZE", rows, [segment], current.schema, params)
 
     @staticmethod
     def _bounds(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:

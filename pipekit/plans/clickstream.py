@@ -10,7 +10,7 @@ from pipekit.functions import canonical_event_type, utc_date
 from pipekit.operators.dedup import keep_top
 from pipekit.operators.joins import broadcast_if_small
 from pipekit.plans.deduplication import remaining_event_ties
-from pipekit.session import read_table, work_dir
+from pipekit.session import checkpointed, read_table, work_dir
 from pipekit.sources.files import write_parquet
 from pipekit.sources.messages import parse_json_value
 
@@ -84,7 +84,7 @@ def build_clean_events(spark: SparkSession, events: DataFrame, event_types: Data
                        quarantine_path: str) -> DataFrame:
     """Write clean rows partitioned by event_date and rejected rows with their reason; both
     replace earlier output. Returns the clean table."""
-    checked = clean_events(events, event_types).checkpoint()
+    checked = clean_events(events, event_types).transform(checkpointed)
     write_parquet(checked.filter(F.col("reject_reason").isNull()).drop("reject_reason"), clean_path,
                   partition_by=["event_date"], rebalance=True)
     write_parquet(checked.filter(F.col("reject_reason").isNotNull()), quarantine_path)

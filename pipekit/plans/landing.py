@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.operators.quality import QualityGateError, check_nulls, enforce_gate, gate_rules
-from pipekit.session import read_table, work_dir
+from pipekit.session import checkpointed, read_table, work_dir
 from pipekit.sources.files import read_parquet, write_parquet
 
 REQUIRED_FIELDS = ("id", "timestamp", "source_system")
@@ -67,7 +67,7 @@ def run_landing(spark: SparkSession, records: DataFrame, landed_path: str, quara
                 as_of: dt.datetime) -> LandingRun:
     """Land ``records``: null report, quarantine output, landed rows by ingestion_date."""
     start = time.monotonic()
-    null_report = check_nulls(records, list(REQUIRED_FIELDS)).checkpoint()
+    null_report = check_nulls(records, list(REQUIRED_FIELDS)).transform(checkpointed)
     landed, quarantined = land(records, as_of)
     write_parquet(quarantined, quarantine_path, mode="overwrite", partition_by=["ingestion_date"],
                   dynamic_overwrite=True)
@@ -117,7 +117,7 @@ def gated_landing(spark: SparkSession, records: DataFrame, landed_path: str, qua
     Returns the rule table; when a rule fails, raises :class:`QualityGateError` before anything
     is written.
     """
-    rules = gate_rules(records, not_null=REQUIRED_FIELDS, unique=["id"]).checkpoint()
+    rules = gate_rules(records, not_null=REQUIRED_FIELDS, unique=["id"]).transform(checkpointed)
     enforce_gate(rules)
     run_landing(spark, records, landed_path, quarantine_path, as_of)
     return rules
@@ -145,7 +145,7 @@ def run_metrics_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
 def quality_gate_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     records = read_table(spark, root, "landing_records")
     base = work_dir(spark, "gated_landing")
-    rules = gate_rules(records, not_null=REQUIRED_FIELDS, unique=["id"]).checkpoint()
+    rules = gate_rules(records, not_null=REQUIRED_FIELDS, unique=["id"]).transform(checkpointed)
     try:
         enforce_gate(rules)
         run_landing(spark, records, f"{base}/landed", f"{base}/quarantine", as_of)

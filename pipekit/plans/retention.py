@@ -18,32 +18,34 @@ log = logging.getLogger(__name__)
 
 def archive_old_partitions(spark: SparkSession, active_path: str, archive_path: str, as_of: dt.date,
                            retention_days: int, partition_column: str = "event_date") -> list[dt.date]:
-    """Copy partitions with ``partition_column`` < as_of - retention_days to the archive zone
-    (replacing those archive partitions, so a rerun is harmless), then drop them from the active
-    zone. The missing-value partition stays active. Returns the dates moved.
+    """Move the files of partitions with ``partition_column`` < as_of - retention_days to the archive zone.
 
-    Active-zone folders written by another process are not removed here; they are logged.
+    Files join those already archived for their date, so late rows add to the archive; each file is renamed
+    at once, so no row is ever in both zones or in none, and a rerun moves what is left. The missing-value
+    partition stays active. Returns the dates moved.
+
+    Both zones must be on one file system. Folders written by another process stay active; they are logged.
     """
     cutoff = as_of - dt.timedelta(days=retention_days)
-    active = spark.read.parquet(active_path)
     dates = [r[0] for r in list_partitions(spark, active_path, [partition_column])
              .filter(F.col(partition_column) < F.lit(cutoff)).select(partition_column).collect()]
-    if not dates:
-        return []
-    old = active.filter(F.col(partition_column) < F.lit(cutoff))
-    write_parquet(old, archive_path, partition_by=[partition_column], dynamic_overwrite=True, rebalance=True)
-    remember_written(archive_path)
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(active_path).getFileSystem(spark._jsc.hadoopConfiguration())
+    moved = []
     for d in dates:
-        folder = f"{active_path.rstrip('/')}/{partition_column}={d.isoformat()}"
-        p = jvm.org.apache.hadoop.fs.Path(folder)
-        if written_here(folder):
-            p.getFileSystem(conf).delete(p, True)
-        else:
-            log.warning("archived %s; its active folder was not written by this run and is left in place", folder)
+        name = f"{partition_column}={d.isoformat()}"
+        source, target = f"{active_path.rstrip('/')}/{name}", f"{archive_path.rstrip('/')}/{name}"
+        if not written_here(source):
+            log.warning("%s was not written by this run and stays active", source)
+            continue
+        fs.mkdirs(hadoop_path(target))
+        for file in fs.listStatus(hadoop_path(source)):
+            if not fs.rename(file.getPath(), hadoop_path(f"{target}/{file.getPath().getName()}")):
+                raise OSError(f"{file.getPath()} could not be moved to {target}")
+        fs.delete(hadoop_path(source), False)
+        moved.append(d)
     spark.catalog.refreshByPath(active_path)
-    return dates
+    return moved
 
 
 def zone_partitions(spark: SparkSession, active_path: str, archive_path: str,

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.operators.dedup import keep_top
-from pipekit.operators.versioned import VersionedTable
+from pipekit.operators.versioned import VersionedTable, VersionedTableError
 from pipekit.plans.deduplication import latest_change_per_user
-from pipekit.session import read_table, work_dir
+from pipekit.session import checkpointed, read_table, work_dir
 from pipekit.sources.files import write_parquet
 
 PROFILE_CHANGE_COLUMNS = ["user_id", "full_name", "email", "country_code", "tier", "updated_at"]
@@ -33,21 +33,26 @@ def merge_profile_batches(spark: SparkSession, table: VersionedTable, changes: D
 
     Changes without user_id are quarantined; redelivered copies (same change_id) count once.
     Within a batch the latest change per user wins (changed_at, NULL lowest, then change_id).
-    Applied batch ids are recorded in the commits, so replaying an applied batch is a no-op.
+    Applied batch ids are recorded in the commits with a checksum of their changes: replaying an applied
+    batch is a no-op, and a batch that comes again with other changes, such as its second half, is an error.
     Returns the batch ids applied by this call.
     """
     if quarantine_path:
         write_parquet(changes.filter(F.col("user_id").isNull()), quarantine_path)
-    feed = changes.filter(F.col("user_id").isNotNull()).dropDuplicates(["change_id"]).checkpoint()
-    batch_ids = [r[0] for r in feed.select("batch_id").distinct().orderBy("batch_id").collect()]
-    done = {c.parameters.get("batch_id") for c in table.commits()}
+    feed = changes.filter(F.col("user_id").isNotNull()).dropDuplicates(["change_id"]).transform(checkpointed)
+    checksum = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64("change_id"))))
+    batches = feed.groupBy("batch_id").agg(checksum.alias("changes")).orderBy("batch_id").collect()
+    done = {c.parameters.get("batch_id"): c.parameters.get("changes") for c in table.commits()}
+    split = [b.batch_id for b in batches if done.get(b.batch_id, b.changes) != b.changes]
+    if split:
+        raise VersionedTableError(f"batches {split} were applied before with other changes; a batch must come whole")
     applied = []
-    for batch_id in batch_ids:
+    for batch_id, changes in batches:
         if batch_id in done:
             continue
         batch = feed.filter(F.col("batch_id") == F.lit(batch_id))
         latest = keep_top(batch, ["user_id"], [F.col("changed_at").desc_nulls_last(), F.col("change_id").desc()])
-        table.upsert(change_rows(latest), ["user_id"], parameters={"batch_id": int(batch_id)})
+        table.upsert(change_rows(latest), ["user_id"], parameters={"batch_id": int(batch_id), "changes": changes})
         applied.append(int(batch_id))
     return applied
 

@@ -19,7 +19,7 @@ from pipekit.operators.quality import QualityGateError
 from pipekit.operators.schema import avro_record_to_struct, enum_symbols, enum_violations, schema_differences
 from pipekit.operators.schema_records import CURATED_AVSC
 from pipekit.plans.landing import DEFAULT_AS_OF, as_utc
-from pipekit.session import read_table, work_dir
+from pipekit.session import checkpointed, read_table, work_dir
 from pipekit.sources.files import write_parquet
 
 ENTITY_TYPES = ("TYPE_A", "TYPE_B", "TYPE_C")
@@ -45,6 +45,10 @@ def curated_metrics(records: DataFrame, as_of: dt.datetime, run_date: dt.date |
     value = data['value'] read as a decimal number (NULL when it is not one). The latest version
     of each id is chosen over all records, then ``run_date`` (if given) selects its date.
     """
+    if run_date is not None:
+        # a row from before the date never replaces one of the date
+        midnight = dt.datetime.combine(run_date, dt.time(), dt.timezone.utc)
+        records = records.filter(F.col("timestamp") >= int(midnight.timestamp() * 1000))
     latest = latest_versions(records)
     if run_date is not None:
         latest = latest.filter(F.col("date") == F.lit(run_date))
@@ -68,14 +72,20 @@ def duplicate_keys(curated: DataFrame) -> DataFrame:
     return curated.groupBy(*CURATED_KEY).count().filter(F.col("count") > 1)
 
 
-def write_curated(curated: DataFrame, path: str) -> None:
+def write_curated(curated: DataFrame, path: str, run_date: dt.date | None = None) -> None:
     """Replace the curated partitions present in ``curated``; files clustered by entity_type.
 
+    With ``run_date``, ``curated`` holds that date alone, and its partition is replaced even by no rows.
+
     Fails before writing when a (entity_type, date) key appears twice.
     """
-    curated = curated.checkpoint()
+    curated = curated.transform(checkpointed)
     if duplicate_keys(curated).take(1):
         raise QualityGateError(["unique_entity_type_date"])
+    if run_date is not None:
+        write_parquet(curated.drop("date").coalesce(1).sortWithinPartitions("entity_type"),
+                      f"{path}/date={run_date.isoformat()}", mode="overwrite")
+        return
     ordered = curated.repartition("date").sortWithinPartitions("date", "entity_type")
     write_parquet(ordered, path, mode="overwrite", partition_by=["date"], dynamic_overwrite=True)
 
@@ -94,7 +104,7 @@ def read_curated(spark: SparkSession, path: str, run_date: dt.date | None = None
 def run_transform(spark: SparkSession, records: DataFrame, curated_path: str, as_of: dt.datetime,
                   run_date: dt.date | None = None) -> DataFrame:
     """Compute and write the curated rows of ``run_date`` (all dates when None); returns them."""
-    write_curated(curated_metrics(records, as_of, run_date), curated_path)
+    write_curated(curated_metrics(records, as_of, run_date), curated_path, run_date)
     return read_curated(spark, curated_path, run_date)
 
 
@@ -135,7 +145,7 @@ def curated_findings(curated: DataFrame, declared_avsc=CURATED_AVSC) -> DataFram
 
 def validate_curated(curated: DataFrame) -> DataFrame:
     """Findings of :func:`curated_findings`; raises :class:`QualityGateError` when there is any."""
-    findings = curated_findings(curated).checkpoint()
+    findings = curated_findings(curated).transform(checkpointed)
     failed = [f"{r['kind']}:{r['field']}" for r in findings.collect()]
     if failed:
         raise QualityGateError(failed)
@@ -153,7 +163,7 @@ def curated_metrics_job(spark: SparkSession, root: str, as_of: dt.datetime = DEF
 def curated_output_validation_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     records = read_table(spark, root, "landing_records")
     curated = run_transform(spark, records, work_dir(spark, "curated") + "/curated", as_of)
-    findings = curated_findings(curated).checkpoint()
+    findings = curated_findings(curated).transform(checkpointed)
     try:
         validate_curated(curated)
     except QualityGateError:

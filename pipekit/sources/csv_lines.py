@@ -15,7 +15,7 @@ from pipekit.functions.columns import DECIMAL_TEXT
 
 # One CSV field: a double-quoted field (a doubled quote is a literal quote) or unquoted text
 # without commas or quotes.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipekit.operators.joins import BROADCAST_MAX_ROWS
-from pipekit.session import checkpoint_root, table_path
+from pipekit.session import checkpoint_root, checkpointed, table_path
 
 REPORT_COLUMNS = ["event_date", "event_rows", "late_rows", "closed_window_rows", "late_share",
                   "max_delay_seconds"]
@@ -60,20 +60,20 @@ def watermark_met(rows: DataFrame, block_rows: int = 1 << 20,
     checkpoint_root(rows.sparkSession)
     keys = ["file_path", "block"]
     per_block = (rows.groupBy("file_path", F.expr(f"row_index div {int(block_rows)}").alias("block"))
-                 .agg(F.max("event_time").alias("block_newest")).checkpoint())
+                 .agg(F.max("event_time").alias("block_newest")).transform(checkpointed))
     blocks = per_block.count()
     factor = -(-blocks // max(1, max_broadcast_rows))
     if factor > 1:
         # Coarser blocks keep the block table within the broadcast bound; blocks grow instead.
         per_block = (per_block.groupBy("file_path", F.expr(f"block div {factor}").alias("block"))
-                     .agg(F.max("block_newest").alias("block_newest")).checkpoint())
+                     .agg(F.max("block_newest").alias("block_newest")).transform(checkpointed))
         block_rows *= factor
         blocks = per_block.count()
     in_order = Window.orderBy(*keys)
     carry = per_block.select(
         *keys, F.row_number().over(in_order).alias("block_no"),
         F.max("block_newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("carry_in"),
-    ).checkpoint()
+    ).transform(checkpointed)
     blocked = rows.withColumn("block", F.expr(f"row_index div {int(block_rows)}"))
     if blocks <= max_broadcast_rows:
         # Map-side join; the window then shuffles the rows by one long instead of the file path.

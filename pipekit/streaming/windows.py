@@ -77,10 +77,12 @@ def run_event_windows(stream: DataFrame, closed_path: str, updates_path: str, ch
               .option("checkpointLocation", f"{checkpoint_path}/closed").trigger(**trigger).start(closed_path))
     updates = (counts.writeStream.outputMode("update").foreachBatch(write_latest_per_window(updates_path))
                .option("checkpointLocation", f"{checkpoint_path}/updates").trigger(**trigger).start())
-    for q in (closed, updates):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+    try:
+        while any([not q.awaitTermination(1) for q in (closed, updates)]):  # raises the error of either
+            pass
+    finally:
+        for q in (closed, updates):
+            q.stop()
     return WindowRun(closed_path, updates_path, dropped_as_late(closed), [closed, updates])
 
 

@@ -131,13 +131,18 @@ def test_compaction_and_zorder_keep_content(spark, tmp_path):
     assert sum(r["span"] for r in per_file) / len(per_file) < 0.75 * 3000 * 60
 
 
-def test_stale_writer_cannot_commit_an_existing_version(spark, tmp_path, monkeypatch):
-    t = table(spark, tmp_path, [("k1", "x", 1), ("k2", "y", 2)])
-    stale = t.latest()
-    t.delete_where("b = 1")
-    other = VersionedTable(spark, t.path)
-    monkeypatch.setattr(other, "latest", lambda: stale)
+def test_an_append_during_an_upsert_is_not_lost(spark, tmp_path, monkeypatch):
+    t = table(spark, tmp_path, [("k1", "x", 1)])
+    write, appended = VersionedTable._write_segment, []
+
+    def append_meanwhile(self, df, *args, **kwargs):
+        if not appended:
+            appended.append(True)
+            VersionedTable(spark, t.path).write(spark.createDataFrame([("k2", "y", 2)], SCHEMA), mode="append")
+        return write(self, df, *args, **kwargs)
+
+    monkeypatch.setattr(VersionedTable, "_write_segment", append_meanwhile)
     with pytest.raises(VersionedTableError):
-        other.write(spark.createDataFrame([("k3", "z", 3)], SCHEMA))
-    assert len(t.commits()) == 2
-    assert content(t.read()) == [("k2", "y", 2)]
+        t.upsert(spark.createDataFrame([("k1", "z", 3)], SCHEMA), [SCHEMA.split()[0]])
+    assert content(t.read()) == [("k1", "x", 1), ("k2", "y", 2)]
+    assert [c.version for c in t.commits()] == [0, 1]
