@@ -121,6 +121,18 @@ def _word_labels(docs: list[list[str]], toxic: np.ndarray) -> dict[str, bool]:
             if telling.intersection(_forms(word)[:-1])}
 
 
+def _expected_pairs(steps: np.ndarray, forward: np.ndarray, backward: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Expected number of each kind of step into the words ``following``, summed in slices."""
+    total = np.zeros(4)
+    for at in np.array_split(following, len(following) // 100_000 + 1):
+        odds = np.stack([np.full(len(at), steps[0]), steps[1] + backward[at], steps[2] + forward[at - 1],
+                         steps[3] + forward[at - 1] + backward[at]])
+        if len(at):
+            odds = np.exp(odds - odds.max(axis=0))
+            total += (odds / odds.sum(axis=0)).sum(axis=1)
+    return total
+
+
 def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit the field on documents with a toxic label of 0 or 1.
 
@@ -131,7 +143,8 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     if len(labels) == 0 or labels.all() or not labels.any():
         model.document[3] = 20.0 if len(labels) and labels.all() else -20.0
         return model
-    docs = [words_of(text) for text in texts]
+    known: dict[str, str] = {}  # one object for each distinct word
+    docs = [[known.setdefault(w, w) for w in words_of(text)] for text in texts]
     sizes = np.array([len(words) for words in docs])
     begins, marked = _begins(sizes), _word_labels(docs, labels)
     vocabulary: dict[str, int] = {}
@@ -154,10 +167,7 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
         change -= 0.05 * model.weights
         speed += change ** 2
         model.weights += 0.7 * change / np.sqrt(speed)
-        odds = np.stack([np.full(len(previous), model.steps[0]), model.steps[1] + backward[following],
-                         model.steps[2] + forward[previous], model.steps[3] + forward[previous] + backward[following]])
-        odds = np.exp(odds - odds.max(axis=0))
-        change = pairs_seen - (odds / odds.sum(axis=0)).sum(axis=1)
+        change = pairs_seen - _expected_pairs(model.steps, forward, backward, following)
         speed_steps += change ** 2
         model.steps = model.steps + 0.2 * change / np.sqrt(speed_steps)
     features = document_features(word_odds(model, model.word_scores(list(vocabulary))[words], sizes), sizes)
