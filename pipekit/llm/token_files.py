@@ -22,6 +22,7 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -96,7 +97,7 @@ def _decode_block(states: np.ndarray, words: np.ndarray, n: int, freq: np.ndarra
 
 def encode_segment(ids: np.ndarray) -> bytes:
     """Payload of a segment of non-negative ids below 2**32."""
-    used, symbols = np.unique(ids, return_inverse=True)
+    symbols, used = pd.factorize(ids, sort=True)
     freq = frequencies(np.bincount(symbols)) if len(used) else np.zeros(0, np.uint64)
     first = np.cumsum(freq, dtype=np.uint64) - freq
     heads, bodies = [], []
@@ -134,7 +135,7 @@ def decode_segment(payload: bytes) -> np.ndarray:
 class _IdTable:
     """Token ids of distinct strings, encoded in bulk and joined for whole texts."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], capacity: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = 600_000):
         self._encode, self._capacity = encode, capacity
         self._clear()
 
@@ -147,22 +148,20 @@ class _IdTable:
             self._clear()
         at = np.fromiter(map(self._numbers.__getitem__, strings), np.int64, len(strings))
         if self._numbers.new:
-            self._add(self._encode(self._numbers.new))
+            self._add(*self._encode(self._numbers.new))
             self._numbers.new = []
         start, size = self._starts[at], self._starts[at + 1] - self._starts[at]
         ends = np.cumsum(size)
         return self._ids[np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
 
-    def _add(self, found: list[list[int]]) -> None:
-        ids = np.fromiter((i for own in found for i in own), np.uint32)
+    def _add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
         end, strings = self._filled + len(ids), len(self._numbers)
         if end > len(self._ids):
             self._ids = np.concatenate([self._ids, np.empty(end, np.uint32)])
         if strings + 1 > len(self._starts):
             self._starts = np.concatenate([self._starts, np.zeros(strings + 1, np.int64)])
         self._ids[self._filled:end] = ids
-        at = strings - len(found)
-        self._starts[at + 1:strings + 1] = self._filled + np.cumsum([len(own) for own in found])
+        self._starts[strings - len(sizes) + 1:strings + 1] = self._filled + np.cumsum(sizes)
         self._filled = end
 
 
@@ -178,15 +177,28 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._tokenizer = tokenizer
         self._specials = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self._whole = encode
-        self._starts = _IdTable(encode)
-        self._words = _IdTable(lambda words: encode([" " + w for w in words]))
+        self._starts, self._words = _IdTable(self._encode_each), _IdTable(self._encode_words)
+        vocabulary = tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # a space
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [self._whole(text) for text in texts]
+        return np.concatenate(found), np.array([len(ids) for ids in found])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words with the space before each: all are encoded as one text, which is cut at its spaces."""
+        ids = self._whole(" " + " ".join(words))
+        return ids, np.diff(np.flatnonzero(self._opens_word[ids]), append=len(ids))
 
     def __call__(self, text: str) -> np.ndarray:
         if any(s in text for s in self._specials):
-            return np.array(self._whole([text])[0], np.uint32)
+            return self._whole(text)
         if _INNER_SPACES.search(text):
             return self._starts(_UNIT.findall(text))
         first, *rest = text.split(" ")
