@@ -20,10 +20,12 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,7 @@ LEAST_STATE = np.uint64(1 << 31)
 CODERS = 2048
 BLOCK_IDS = 1 << 19
 SEGMENT_IDS = 1 << 22
+TEXTS_AT_ONCE = 4096
 
 _WORD_BITS, _SCALE = np.uint64(32), np.uint64(SCALE_BITS)
 _UNIT = re.compile(r"(?: ?[^ ]+| +(?!\S))(?: +(?!\S)[^ ]*)*")
@@ -135,7 +138,7 @@ def decode_segment(payload: bytes) -> np.ndarray:
 class _IdTable:
     """Token ids of distinct strings, encoded in bulk and joined for whole texts."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = 1_000_000):
         self._encode, self._capacity = encode, capacity
         self._clear()
 
@@ -143,16 +146,21 @@ class _IdTable:
         self._numbers = _Numbering()
         self._ids, self._starts, self._filled = np.empty(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), 0
 
-    def __call__(self, strings: list[str]) -> np.ndarray:
+    def __call__(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``strings`` end to end, and where those of each begin and the last end."""
         if len(self._numbers) > self._capacity:
             self._clear()
-        at = np.fromiter(map(self._numbers.__getitem__, strings), np.int64, len(strings))
+        coded = strings.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
         if self._numbers.new:
             self._add(*self._encode(self._numbers.new))
             self._numbers.new = []
-        start, size = self._starts[at], self._starts[at + 1] - self._starts[at]
-        ends = np.cumsum(size)
-        return self._ids[np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        at = numbers[coded.indices.to_numpy()]
+        start = self._starts[at]
+        size = self._starts[at + 1] - start
+        bounds = np.concatenate([[0], np.cumsum(size)])
+        return self._ids[np.repeat(start - bounds[:-1], size) + np.arange(bounds[-1])], bounds
 
     def _add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
         end, strings = self._filled + len(ids), len(self._numbers)
@@ -189,25 +197,45 @@ class TextEncoder:
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [self._whole(text) for text in texts]
-        return np.concatenate(found), np.array([len(ids) for ids in found])
+        return np.concatenate(found), np.array([len(ids) for ids in found], np.int64)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words with the space before each: all are encoded as one text, which is cut at its spaces."""
         ids = self._whole(" " + " ".join(words))
         return ids, np.diff(np.flatnonzero(self._opens_word[ids]), append=len(ids))
 
-    def __call__(self, text: str) -> np.ndarray:
-        if any(s in text for s in self._specials):
-            return self._whole(text)
-        if _INNER_SPACES.search(text):
-            return self._starts(_UNIT.findall(text))
-        first, *rest = text.split(" ")
-        return np.concatenate([self._starts([first]), self._words(rest)])
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        heads, tails, whole = [], [], {}
+        for k, text in enumerate(texts):
+            if any(s in text for s in self._specials):
+                whole[k], text = self._whole(text), ""
+            elif _INNER_SPACES.search(text):
+                whole[k], text = self._units(_UNIT.findall(text)), ""
+            head, space, tail = text.partition(" ")
+            heads.append(head)
+            tails.append(tail if space else None)
+        words = pc.split_pattern(pa.array(tails, pa.large_string()), " ")
+        first, first_at = self._starts(pa.array(heads, pa.large_string()))
+        rest, rest_at = self._words(words.flatten())
+        rest_at = rest_at[np.concatenate([[0], np.cumsum(pc.list_value_length(words).fill_null(0).to_numpy())])]
+        return [whole[k] if k in whole else
+                np.concatenate([first[first_at[k]:first_at[k + 1]], rest[rest_at[k]:rest_at[k + 1]]])
+                for k in range(len(texts))]
+
+    def _units(self, units: list[str]) -> np.ndarray:
+        return self._starts(pa.array(units, pa.large_string()))[0]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this process, which keeps the words it has met from one task to the next."""
+    return TextEncoder(tokenizer_file)
 
 
 def _segment_batches(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, number = TextEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encode, part, number = text_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         docs, sizes, ids, held = [], [], [], 0
 
         def close() -> pa.RecordBatch:
@@ -217,9 +245,11 @@ def _segment_batches(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]]
                  pa.array([encode_segment(np.concatenate(ids))], pa.binary())],
                 ["part", "segment", "n_ids", "doc_ids", "sizes", "payload"])
 
-        for batch in batches:
-            for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                own = np.append(encode(text.as_py() or ""), np.uint32(END_ID))
+        slices = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for rows in slices:
+            texts = [text or "" for text in rows.column("text").to_pylist()]
+            for doc, own in zip(rows.column("id").to_pylist(), encode(texts)):
+                own = np.append(own, np.uint32(END_ID))
                 docs.append(doc)
                 sizes.append(len(own))
                 ids.append(own)

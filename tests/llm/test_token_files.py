@@ -39,8 +39,9 @@ def test_words_encode_as_whole_texts(spark, tables):
     tokenizer, encoder = Tokenizer.from_file(FILE), tf.TextEncoder(FILE)
     texts = [t for t in ODD_TEXTS if t] + ["a  b", "a \n b", " a", "a ", "  ", "it's we'll  x", "1 23  4", "a\n\n b\t c  \n", "x\u00a0 y \u3000z"]
     texts += [r.text for r in read_table(spark, tables, "documents").collect() if r.text]
-    for text in texts:
-        assert encoder(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts += ["<|endoftext|> a", "", "a"]
+    for text, ids in zip(texts, encoder(texts), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("segment_ids", [50, tf.SEGMENT_IDS])
