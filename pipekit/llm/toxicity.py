@@ -28,6 +28,7 @@ from pipekit.session import read_table
 WEIGHTS = 1 << 18
 TRAINING_DOCUMENTS = 10_000
 STEPS = 40
+SLICE_WORDS = 500_000
 SPAN_PROBABILITY = 0.5
 
 
@@ -74,6 +75,8 @@ def _chain(scores: np.ndarray, begins: np.ndarray, start: float, steps: tuple) -
     values already found gives the exact result.
     """
     n = len(scores)
+    if not n:
+        return scores
     length = max(1, int(np.sqrt(n)))
     columns = -(-n // length)
     shaped = np.pad(scores, (0, length * columns - n)).reshape(columns, length).T.copy()
@@ -109,16 +112,29 @@ def _begins(sizes: np.ndarray) -> np.ndarray:
     return begins
 
 
-def _word_labels(docs: list[list[str]], toxic: np.ndarray) -> dict[str, bool]:
-    """Whether each word of the toxic documents stands for toxicity, by how its forms spread over documents."""
-    seen = (Counter(), Counter())
-    for words, label in zip(docs, toxic):
-        seen[int(label)].update({form for word in set(words) for form in _forms(word)[:-1]})
+def _toxic_words(docs: list[np.ndarray], toxic: np.ndarray, names: list[str]) -> np.ndarray:
+    """Whether each word of ``names`` stands for toxicity, by how its forms spread over documents.
+
+    ``docs`` number the words of each document. Only forms that toxic documents repeat are counted in the others.
+    """
+    forms = lambda words: {form for word in np.unique(words).tolist() for form in _forms(names[word])[:-1]}
+    in_toxic, in_clean = Counter(), Counter()
+    for words in (w for w, label in zip(docs, toxic) if label):
+        in_toxic.update(forms(words))
+    repeated = {form for form, k in in_toxic.items() if k >= 2}
+    for words in (w for w, label in zip(docs, toxic) if not label):
+        in_clean.update(forms(words) & repeated)
     prior = 7 * toxic.mean()
     # a form is telling when toxic documents dominate it even after seven documents of the usual mix are added
-    telling = {form for form, k in seen[1].items() if k >= 2 and (k + prior) / (k + seen[0][form] + 7) > 0.4}
-    return {word: True for words, label in zip(docs, toxic) if label for word in set(words)
-            if telling.intersection(_forms(word)[:-1])}
+    telling = {form for form in repeated if (in_toxic[form] + prior) / (in_toxic[form] + in_clean[form] + 7) > 0.4}
+    return np.array([not telling.isdisjoint(_forms(name)[:-1]) for name in names], dtype=bool)
+
+
+def _document_slices(sizes: np.ndarray) -> list[tuple[slice, slice]]:
+    """Runs of whole documents with about ``SLICE_WORDS`` words each, as slices of the documents and of their words."""
+    ends = np.r_[0, np.cumsum(sizes)]
+    cuts = np.r_[0, np.flatnonzero(np.diff(ends[1:] // SLICE_WORDS)) + 1, len(sizes)]
+    return [(slice(a, b), slice(ends[a], ends[b])) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def _expected_pairs(steps: np.ndarray, forward: np.ndarray, backward: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -143,34 +159,39 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     if len(labels) == 0 or labels.all() or not labels.any():
         model.document[3] = 20.0 if len(labels) and labels.all() else -20.0
         return model
-    known: dict[str, str] = {}  # one object for each distinct word
-    docs = [[known.setdefault(w, w) for w in words_of(text)] for text in texts]
-    sizes = np.array([len(words) for words in docs])
-    begins, marked = _begins(sizes), _word_labels(docs, labels)
     vocabulary: dict[str, int] = {}
-    words = np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for d in docs for w in d), np.int64, len(begins))
-    target = np.array([w in marked for w in vocabulary], dtype=float)[words] * np.repeat(labels, sizes)
-    forms = _form_ids(list(vocabulary))
-    used = forms > 0
-
-    previous, following = np.flatnonzero(~begins) - 1, np.flatnonzero(~begins)
-    pair = (2 * target[previous] + target[following]).astype(int)
-    pairs_seen = np.bincount(pair, minlength=4).astype(float)
+    docs = [np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for w in words_of(text)), np.int32) for text in texts]
+    names = list(vocabulary)
+    sizes = np.array([len(own) for own in docs])
+    begins, words = _begins(sizes), np.concatenate(docs)
+    target = _toxic_words(docs, labels, names)[words] & np.repeat(labels, sizes)
+    del docs, vocabulary
+    forms = _form_ids(names)
+    used, slices = forms > 0, _document_slices(sizes)
+
+    pairs_seen = np.bincount((2 * target[:-1].astype(np.int8) + target[1:])[~begins[1:]], minlength=4).astype(float)
     speed, speed_steps = np.full(WEIGHTS, 1e-3), np.full(4, 1e-3)
     model.steps = np.log(np.maximum(pairs_seen, 1) / np.repeat(np.maximum(pairs_seen.reshape(2, 2).sum(1), 2), 2))
     for _ in range(STEPS):
-        scores = model.weights[forms].sum(axis=1)[words]
-        forward, backward = chain_odds(model, scores, begins)
-        expected = 1 / (1 + np.exp(-np.clip(forward + backward - scores, -60, 60)))
-        per_word = np.bincount(words, weights=target - expected, minlength=len(vocabulary))
+        word_scores = model.weights[forms].sum(axis=1)
+        per_word, pairs = np.zeros(len(names)), np.zeros(4)
+        for _, part in slices:
+            own = words[part]
+            scores = word_scores[own]
+            forward, backward = chain_odds(model, scores, begins[part])
+            expected = 1 / (1 + np.exp(-np.clip(forward + backward - scores, -60, 60)))
+            per_word += np.bincount(own, weights=target[part] - expected, minlength=len(names))
+            pairs += _expected_pairs(model.steps, forward, backward, np.flatnonzero(~begins[part]))
         change = np.bincount(forms[used], weights=np.repeat(per_word, used.sum(1)), minlength=WEIGHTS)
         change -= 0.05 * model.weights
         speed += change ** 2
         model.weights += 0.7 * change / np.sqrt(speed)
-        change = pairs_seen - _expected_pairs(model.steps, forward, backward, following)
+        change = pairs_seen - pairs
         speed_steps += change ** 2
         model.steps = model.steps + 0.2 * change / np.sqrt(speed_steps)
-    features = document_features(word_odds(model, model.word_scores(list(vocabulary))[words], sizes), sizes)
+    word_scores = model.weights[forms].sum(axis=1)
+    features = np.concatenate([document_features(word_odds(model, word_scores[words[part]], sizes[own]), sizes[own])
+                               for own, part in slices])
     model.document = _fit_logistic(features, labels)
     return model
 

@@ -69,6 +69,7 @@ def test_scores_of_odd_texts_and_clashing_columns(spark):
 def test_one_label_or_none():
     assert tx.fit_toxicity([], []).score(np.array([[0, 0, 0, 1.0]]))[0] < 0.5
     assert tx.fit_toxicity(["a", "b"], [0, 0]).score(np.array([[0, 0, 0, 1.0]]))[0] < 0.5
+    assert np.isfinite(tx.fit_toxicity(["", None], [0, 1]).document).all()
     assert tx.fit_toxicity(["a", "b"], [1, 1]).score(np.array([[0, 0, 0, 1.0]]))[0] > 0.5
 
 
@@ -80,3 +81,10 @@ def test_held_out_documents_are_told_apart(spark):
     assert sum(right) / len(right) > 0.97
     caught = [r.predicted for r in rows if r.toxic == 1]
     assert sum(caught) / max(1, len(caught)) > 0.9
+
+
+def test_fitting_in_slices_changes_nothing(monkeypatch):
+    whole = tx.fit_toxicity(*made_up_labelled())
+    monkeypatch.setattr(tx, "SLICE_WORDS", 40)
+    sliced = tx.fit_toxicity(*made_up_labelled())
+    assert np.allclose(whole.weights, sliced.weights, atol=1e-6) and np.allclose(whole.document, sliced.document, atol=1e-4)
