@@ -182,7 +182,7 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
             expected = 1 / (1 + np.exp(-np.clip(forward + backward - scores, -60, 60)))
             per_word += np.bincount(own, weights=target[part] - expected, minlength=len(names))
             pairs += _expected_pairs(model.steps, forward, backward, np.flatnonzero(~begins[part]))
-        change = np.bincount(forms[used], weights=np.repeat(per_word, used.sum(1)), minlength=WEIGHTS)
+        change = np.bincount(forms[used], weights=np.repeat(per_word, used.sum(1)), minlength=WEIGHTS).astype(float)
         change -= 0.05 * model.weights
         speed += change ** 2
         model.weights += 0.7 * change / np.sqrt(speed)
