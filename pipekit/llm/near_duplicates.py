@@ -1,10 +1,11 @@
 """Near-duplicate documents by order MinHash, verified by banded alignment.
 
-A text is the sequence of its five-word shingles, each labelled with its occurrence number. A sketch
-draws the few smallest shingles under one hash function and keeps them in text order, so two texts
+A text is the sequence of its five-word shingles. A sketch tells repeated shingles apart by occurrence
+numbers, draws the few smallest under one hash function and keeps them in text order, so two texts
 share a sketch when they share shingles *and* their order. Texts that share a sketch are candidates.
 They are near copies when the longest common subsequence of their shingles, found within the band a
-similar pair cannot leave, makes up at least 0.8 of all their shingles.
+similar pair cannot leave, makes up at least 0.8 of all their shingles. Occurrence numbers play no part in
+that: a line missing from one text would renumber all its later repeats.
 
 Groups of copies may hold a large part of the corpus, so the candidates of a bucket are compared with
 one leader only, and with another one each turn until hardly any of them match. That settles nearly
@@ -16,7 +17,6 @@ a sketch is lost, and no bucket is capped.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
@@ -40,6 +40,7 @@ PROFILE_BINS = 256
 PROFILE_BITS = 2048
 SETTLING_SHARE = 0.01
 BLOCK_ROWS = 4096
+TILE_COLUMNS = 8192
 
 _SEEDS = mix(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -115,27 +116,47 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ["content", "keys", "profile"])
 
 
+def common_length(a: np.ndarray, b: np.ndarray, reach: int) -> int:
+    """Length of the longest common subsequence with partners at most ``reach`` places apart.
+
+    Partners up to one tile further apart may count too. A row of the table of lengths is a bit vector over
+    ``a``, cut into tiles: a bit is clear where the length grows by one. One addition then makes the next row,
+    and its carry goes on to the tile on the right.
+    """
+    rows, length = b.tolist(), 0
+    carries = bytearray(len(rows))
+    for left in range(0, len(a), TILE_COLUMNS):
+        tile = a[left:left + TILE_COLUMNS].tolist()
+        places: dict[int, int] = {}
+        for k, x in enumerate(tile):
+            places[x] = places.get(x, 0) | 1 << k
+        full = row = (1 << len(tile)) - 1
+        for k in range(max(0, left - reach), min(len(rows), left + len(tile) + reach)):
+            match = row & places.get(rows[k], 0)
+            if match or carries[k]:
+                added = row + match + carries[k]
+                carries[k] = added >> len(tile)
+                row = added & full | row ^ match
+        length += len(tile) - row.bit_count()
+    return length
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Common subsequence of two labelled shingle sequences as a share of all their shingles.
+    """Common subsequence of two shingle sequences as a share of all their shingles.
 
-    Pairs below ``least`` may come out as 0. A pair that reaches it leaves at most
+    Pairs below ``least`` may come out as less than they have. A pair that reaches it leaves at most
     ``(1 - least) / (1 + least)`` of its shingles unaligned, so no aligned pair lies further than that
     from the diagonal.
     """
     total = len(a) + len(b)
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if len(at_a) < least * (total - len(at_a)):
+    _, at_a, at_b = np.intersect1d(label_occurrences(a), label_occurrences(b), assume_unique=True, return_indices=True)
+    common = len(at_a)
+    if not common or common < least * (total - common):
         return 0.0
-    near = np.abs(at_a - at_b) <= total * (1 - least) / (1 + least) + 1
-    at_a, at_b = at_a[near], at_b[near]
     path = at_b[np.argsort(at_a)]
-    if len(path) and not (path[1:] > path[:-1]).all():
-        ends: list[int] = []
-        for x in path.tolist():
-            k = bisect_left(ends, x)
-            ends[k:k + 1] = [x]
-        path = ends
-    return len(path) / (total - len(path)) if total > len(path) else 0.0
+    if not (path[1:] > path[:-1]).all():
+        common = common_length(a, b, int(total * (1 - least) / (1 + least)) + 1)
+    return common / (total - common)
 
 
 def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +164,7 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     @lru_cache(maxsize=16)
     def sequence(text: str) -> np.ndarray:
-        return label_occurrences(shingles(hashes(words_of(text))))
+        return shingles(hashes(words_of(text)))
 
     for batch in batches:
         scores = [aligned_similarity(sequence(x.as_py()), sequence(y.as_py()))

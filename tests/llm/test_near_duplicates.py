@@ -7,21 +7,19 @@ from pipekit.llm import near_duplicates as nd
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
 
 
-def labelled_shingles(text):
-    """Five-word shingles with occurrence numbers, spelled out."""
+def plain_shingles(text):
+    """Five-word shingles, spelled out."""
     words = nd.words_of(text)
-    runs = [tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))] if words else []
-    seen = {}
-    out = []
-    for run in runs:
-        seen[run] = seen.get(run, 0) + 1
-        out.append((run, seen[run]))
-    return out
+    return [tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))] if words else []
+
+
+def hashed_shingles(text):
+    return nd.shingles(nd.hash_words(nd.words_of(text)))
 
 
 def exact_similarity(a, b):
     """Longest common subsequence over all shingles, by the full table."""
-    a, b = labelled_shingles(a), labelled_shingles(b)
+    a, b = plain_shingles(a), plain_shingles(b)
     if not a or not b:
         return 0.0
     row = [0] * (len(b) + 1)
@@ -70,15 +68,38 @@ def test_banded_alignment_equals_the_full_table():
     for seed in range(30):
         text = prose(seed, 40 + seed)
         other = edited(text, [seed % 30, (7 * seed) % 40]) if seed % 3 else text + " " + prose(seed, 8)
-        a, b = (nd.label_occurrences(nd.shingles(nd.hash_words(nd.words_of(x)))) for x in (text, other))
         exact = exact_similarity(text, other)
-        found = nd.aligned_similarity(a, b)
+        found = nd.aligned_similarity(hashed_shingles(text), hashed_shingles(other))
         assert found == pytest.approx(exact) if exact >= 0.8 else found < 0.8
 
 
+def with_line(seed, paragraphs, size, but=()):
+    """Made-up paragraphs, each followed by the same line except those in ``but``."""
+    line = prose(1000, 12)
+    return " ".join(prose(seed + k, size) + ("" if k in but else " " + line) for k in range(paragraphs))
+
+
+@pytest.mark.parametrize("tile", [7, 64, 8192])
+def test_repeated_lines_align_after_one_of_them_changed(monkeypatch, tile):
+    monkeypatch.setattr(nd, "TILE_COLUMNS", tile)
+    whole = with_line(2000, 20, 30)
+    others = [with_line(2000, 20, 30, but=[0]), with_line(2000, 20, 30, but=[3, 11]), edited(whole, [32]), edited(whole, [35, 400])]
+    for other in others:
+        exact = exact_similarity(whole, other)
+        assert exact > 0.9
+        assert nd.aligned_similarity(hashed_shingles(whole), hashed_shingles(other)) == pytest.approx(exact)
+        assert nd.aligned_similarity(hashed_shingles(other), hashed_shingles(whole)) == pytest.approx(exact)
+
+
+def test_copies_with_a_repeated_line_share_a_class(spark):
+    texts = [text for seed in (3000, 3100)
+             for text in (with_line(seed, 20, 50), with_line(seed, 20, 50, but=[0]), edited(with_line(seed, 20, 30), [32]), with_line(seed, 20, 30))]
+    assert found_classes(documents(spark, texts)) == expected_classes(texts)
+
+
 def test_order_of_passages_matters():
     words = prose(3, 200).split(" ")
-    a, b = (nd.label_occurrences(nd.shingles(nd.hash_words(x))) for x in (words, words[100:] + words[:100]))
+    a, b = (nd.shingles(nd.hash_words(x)) for x in (words, words[100:] + words[:100]))
     assert len(np.intersect1d(a, b)) > 0.9 * len(a)
     assert nd.aligned_similarity(a, b) < 0.8
 
