@@ -1,7 +1,8 @@
 """Mix sources of a corpus to target weights.
 
-The words of a source, laid end to end, are packed into blocks of a fixed length. The mix is a set of
-slots, each filled with one block. A source gets as many slots as its target needs; every slot draws its
+The words of a source, laid end to end, are packed into blocks of a fixed length, which is shorter in small
+sources so that these can be taken in part too. The mix is a set of slots, each filled with one block. A source
+gets as many slots as its target needs, and a fraction of a slot is a chance of one more; every slot draws its
 output shard on its own, so the source counts of the shards are multinomial draws while each source still
 meets its target. A source's slots run through all its blocks once before any block repeats, each pass in
 its own pseudorandom order: an affine map of the block numbers, computed for each slot without any table.
@@ -14,13 +15,14 @@ row for each, is ordered as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipekit.session import read_table, work_dir
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
+LEAST_BLOCKS = 16
 SHARD_BLOCKS = 4096
 MOST_PASSES = 3
 PARTS = 1024
@@ -64,15 +66,20 @@ def _documents_in_order(docs: DataFrame) -> DataFrame:
             .withColumn("in_part", F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")))
 
 
+def _block_size(block_words: int) -> Column:
+    """Words in a block of a source: ``block_words``, or fewer where that would make few blocks."""
+    return F.least(F.lit(block_words), F.ceil(F.col("source_size") / LEAST_BLOCKS)).cast("long")
+
+
 def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Slots of the mix: ``source_number``, ``slot``, ``shard`` and the ``block`` that fills it."""
+    chance = F.pmod(F.xxhash64("source_number", F.lit("rest")), F.lit(1_000_000)) / 1_000_000
     planned = (targets.where("source_size > 0")
-               .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+               .withColumn("blocks", F.ceil(F.col("source_size") / _block_size(block_words)))
                .withColumn("passes", F.floor(F.col("target") / F.col("source_size")))
-               .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
-               .withColumn("slots", F.col("passes") * F.col("blocks")
-                           + F.least("blocks", F.round(F.col("rest") / block_words)).cast("long"))
-               .withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS)))
+               .withColumn("rest", F.col("target") / F.col("source_size") - F.col("passes"))
+               .withColumn("slots", F.col("passes") * F.col("blocks") + F.floor(F.col("rest") * F.col("blocks") + chance))
+               .withColumn("shards", F.ceil(F.sum("target").over(Window.partitionBy()) / (SHARD_BLOCKS * block_words))))
     # few rows become very many slots: their own size says nothing about the tasks they need
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = (planned.where("slots > 0")
@@ -109,10 +116,10 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
                      "source_size", "target"))
     begun = (placed.join(parts, placed.source.eqNullSafe(parts.part_source) & (placed.part == parts.part_number))
              .withColumn("start", F.col("before") + F.col("in_part")).withColumn("end", F.col("start") + F.col("size")))
-    pieces = (begun.where("size > 0")
-              .withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")))
-              .withColumn("words", F.least("end", (F.col("block") + 1) * block_words)
-                          - F.greatest("start", F.col("block") * block_words))
+    pieces = (begun.where("size > 0").withColumn("block_size", _block_size(block_words))
+              .withColumn("block", F.explode(F.expr("sequence(start div block_size, (end - 1) div block_size)")))
+              .withColumn("words", F.least("end", (F.col("block") + 1) * F.col("block_size"))
+                          - F.greatest("start", F.col("block") * F.col("block_size")))
               .select("source_number", "block", "words", "part", "row"))
     uses = mix_slots(targets, block_words).groupBy("source_number", "block").agg(F.count("*").alias("uses"))
     taken = (pieces.join(uses.hint("merge"), ["source_number", "block"]).groupBy("source_number", "part", "row")

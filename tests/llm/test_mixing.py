@@ -53,6 +53,24 @@ def test_every_source_meets_its_target(spark, tables):
     assert again == {(r.doc_id, r.taken) for r in rows}
 
 
+def test_small_sources_meet_their_targets(spark):
+    rows = [(k, prose(k, 20), f"site {k // 5}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, targets = defaultdict(int), {}
+    source = {k: name for k, _, name in rows}
+    for r in mx.mix_documents(docs).collect():
+        taken[source[r.doc_id]] += r.taken
+        targets[source[r.doc_id]] = r.target
+    assert len(targets) == 60 and min(targets.values()) < 64
+    for name, target in targets.items():
+        assert abs(taken[name] - target) <= 2 * 7, "blocks of such a source have 7 words"
+
+
+def test_part_of_a_slot_is_a_chance(spark):
+    targets = spark.range(2000).selectExpr("cast(id as int) source_number", "12800L source_size", "32D target")
+    assert mx.mix_slots(targets).count() == pytest.approx(500, abs=100)
+
+
 def test_each_pass_takes_every_block_once(spark):
     targets = spark.createDataFrame([(0, 1280 * 7, 2.0 * 1280 * 7)], "source_number int, source_size long, target double")
     slots = mx.mix_slots(targets).orderBy("slot").collect()
