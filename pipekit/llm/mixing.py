@@ -6,7 +6,8 @@ gets as many slots as its target needs, and a fraction of a slot is a chance of
 output shard on its own, so the source counts of the shards are multinomial draws while each source still
 meets its target. A source's slots run through all its blocks once before any block repeats, each pass in
 its own pseudorandom order: an affine map of the block numbers, computed for each slot without any table.
-The blocks are then joined by number.
+The blocks are then joined by number, and the mix is written shard by shard as pieces of documents. What it takes
+of a document is the sum of its pieces.
 
 Everything is DataFrame expressions. Running positions come from sums over small parts of a source, so a
 source that holds most of the corpus is never ordered in one task. Only the table of sources, with one
@@ -96,17 +97,17 @@ def mix_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
             .select("source_number", "slot", "shard", "block"))
 
 
-def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """What the mix takes of every row of ``docs`` (doc_id, text, source).
+def write_mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Mix the rows of ``docs`` (doc_id, text, source); returns the rows as placed in their sources, and the mix.
 
-    Returns ``doc_id``, ``text_hash``, ``size`` (words), ``source_size``, ``target`` and ``taken`` (words the mix
-    takes of the document, repeats counted). A text that is null, empty or only white space has no words and
-    gives none. No document is used more than three times. Rows that repeat an id count on their own.
+    The mix has a row for each piece of a document in a slot: ``shard``, ``source_number``, ``slot``, ``block``,
+    ``doc_id``, ``text_hash``, ``first_word`` (of the document, from 0) and ``words``; ``part`` and ``row`` tell rows
+    of ``docs`` apart that repeat an id. Its files hold whole shards, with the slots of all sources shuffled.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "mixing")
-    _documents_in_order(docs).write.parquet(path)
-    placed = spark.read.parquet(path)
+    _documents_in_order(docs).write.parquet(f"{path}/documents")
+    placed = spark.read.parquet(f"{path}/documents")
     parts = placed.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,15 +117,29 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
                      "source_size", "target"))
     begun = (placed.join(parts, placed.source.eqNullSafe(parts.part_source) & (placed.part == parts.part_number))
              .withColumn("start", F.col("before") + F.col("in_part")).withColumn("end", F.col("start") + F.col("size")))
+    from_word = F.greatest("start", F.col("block") * F.col("block_size"))
     pieces = (begun.where("size > 0").withColumn("block_size", _block_size(block_words))
               .withColumn("block", F.explode(F.expr("sequence(start div block_size, (end - 1) div block_size)")))
-              .withColumn("words", F.least("end", (F.col("block") + 1) * F.col("block_size"))
-                          - F.greatest("start", F.col("block") * F.col("block_size")))
-              .select("source_number", "block", "words", "part", "row"))
-    uses = mix_slots(targets, block_words).groupBy("source_number", "block").agg(F.count("*").alias("uses"))
-    taken = (pieces.join(uses.hint("merge"), ["source_number", "block"]).groupBy("source_number", "part", "row")
-             .agg(F.sum(F.col("words") * F.col("uses")).alias("taken")))
-    return begun.join(taken, ["source_number", "part", "row"], "left").select(
+              .withColumn("first_word", from_word - F.col("start"))
+              .withColumn("words", F.least("end", (F.col("block") + 1) * F.col("block_size")) - from_word)
+              .select("source_number", "block", "doc_id", "text_hash", "first_word", "words", "part", "row"))
+    (pieces.join(mix_slots(targets, block_words).hint("merge"), ["source_number", "block"])
+     .select("shard", "source_number", "slot", "block", "doc_id", "text_hash", "first_word", "words", "part", "row")
+     .repartition("shard").sortWithinPartitions("shard", F.xxhash64("source_number", "slot"), "part", "row")
+     .write.parquet(f"{path}/mix"))
+    return begun, spark.read.parquet(f"{path}/mix")
+
+
+def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """What the mix takes of every row of ``docs`` (doc_id, text, source).
+
+    Returns ``doc_id``, ``text_hash``, ``size`` (words), ``source_size``, ``target`` and ``taken`` (words the mix
+    takes of the document, repeats counted). A text that is null, empty or only white space has no words and
+    gives none. No document is used more than three times. Rows that repeat an id count on their own.
+    """
+    placed, mix = write_mix(docs, block_words)
+    taken = mix.groupBy("source_number", "part", "row").agg(F.sum("words").alias("taken"))
+    return placed.join(taken, ["source_number", "part", "row"], "left").select(
         "doc_id", "text_hash", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 

@@ -66,6 +66,21 @@ def test_small_sources_meet_their_targets(spark):
         assert abs(taken[name] - target) <= 2 * 7, "blocks of such a source have 7 words"
 
 
+def test_the_mix_fills_every_slot_with_a_block(spark, monkeypatch):
+    monkeypatch.setattr(mx, "SHARD_BLOCKS", 16)
+    docs = documents(spark, [prose(k, 90 + k) for k in range(80)])
+    slots, taken = defaultdict(list), defaultdict(int)
+    for r in mx.write_mix(docs)[1].collect():
+        assert 0 <= r.first_word < r.first_word + r.words <= 90 + r.doc_id
+        slots[r.shard, r.source_number, r.slot, r.block].append(r.words)
+        taken[r.doc_id] += r.words
+    assert len({shard for shard, *_ in slots}) > 1
+    assert len({(source, slot) for _, source, slot, _ in slots}) == len(slots)
+    last = {source: max(b for _, s, _, b in slots if s == source) for source in (0, 1)}
+    assert all(sum(words) == mx.BLOCK_WORDS for (_, source, _, block), words in slots.items() if block < last[source])
+    assert {r.doc_id: r.taken for r in mx.mix_documents(docs).collect() if r.taken} == taken
+
+
 def test_part_of_a_slot_is_a_chance(spark):
     targets = spark.range(2000).selectExpr("cast(id as int) source_number", "12800L source_size", "32D target")
     assert mx.mix_slots(targets).count() == pytest.approx(500, abs=100)
