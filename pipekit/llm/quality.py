@@ -155,6 +155,12 @@ def _score_batches(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return score
 
 
+def sample_texts(docs: DataFrame, id_col: str, share: float) -> list[str]:
+    """About ``share`` of the texts, chosen by a hash of id and text, so equal texts are not taken all at once."""
+    chosen = F.pmod(F.xxhash64(id_col, "text"), F.lit(1_000_000)) < int(1_000_000 * share)
+    return [r.text for r in docs.where(chosen & F.col("text").isNotNull()).select("text").collect()]
+
+
 def score_quality(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Quality of every row of ``docs`` (``id_col``, text).
 
@@ -168,8 +174,7 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     counts = np.array([r["count"] for r in patterns], dtype=float)
     chances, share = fit_rules(seen, counts)
 
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1, TRAINING_DOCUMENTS / max(1, counts.sum())))
-    texts = [r.text for r in docs.where(chosen & F.col("text").isNotNull()).select("text").collect()]
+    texts = sample_texts(docs, id_col, min(1, TRAINING_DOCUMENTS / max(1, counts.sum())))
     traits = WordTable(token_traits)
     own = np.array([votes(traits(text.split())) for text in texts], dtype=int).reshape(-1, len(RULES))
     weights = fit_scorer(texts, posterior(own, chances, share))

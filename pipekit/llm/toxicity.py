@@ -300,12 +300,15 @@ def _beside(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[t
 
 
 def sample_labelled(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> list:
-    """About ``most`` rows (text, toxic) of ``labelled``, chosen by a hash of the text; all if there are fewer."""
-    rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, most / max(1, labelled.count()))
+    """About ``most`` rows (text, toxic) of ``labelled`` (doc_id, text, toxic); all if there are fewer.
+
+    Rows are chosen by a hash of id and text, so equal texts are not taken all at once. Null texts teach nothing.
+    """
+    rows = labelled.where("toxic in (0, 1) and text is not null")
+    share = min(1.0, most / max(1, rows.count()))
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    return rows.collect()
+        rows = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.select("text", F.col("toxic").cast("int").alias("toxic")).collect()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id") -> DataFrame:

@@ -34,3 +34,10 @@ def test_odd_texts_and_empty_table(spark):
     assert all(0 <= r.score <= 1 and 0 <= r.rules_score <= 1 for r in rows)
     assert not any(r.keep for r in rows[:4])
     assert ql.score_quality(docs.where("false")).count() == 0
+
+
+def test_equal_texts_are_sampled_like_others(spark):
+    docs = spark.range(6000).selectExpr("id doc_id", "if(id % 2 = 0, 'the same text', concat('own ', id)) text")
+    texts = ql.sample_texts(docs, "doc_id", 0.1)
+    assert len(texts) == pytest.approx(600, abs=150)
+    assert texts.count("the same text") == pytest.approx(300, abs=100)

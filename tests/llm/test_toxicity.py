@@ -88,3 +88,12 @@ def test_fitting_in_slices_changes_nothing(monkeypatch):
     monkeypatch.setattr(tx, "SLICE_WORDS", 40)
     sliced = tx.fit_toxicity(*made_up_labelled())
     assert np.allclose(whole.weights, sliced.weights, atol=1e-6) and np.allclose(whole.document, sliced.document, atol=1e-4)
+
+
+def test_equal_and_null_texts_do_not_swell_the_sample(spark):
+    texts = "case when id % 3 = 0 then null when id % 3 = 1 then concat('text ', id % {0}) else concat('own ', id) end text"
+    for groups in (1, 2, 3, 5):
+        rows = tx.sample_labelled(spark.range(9000).selectExpr("id doc_id", texts.format(groups), "id % 2 toxic"), 600)
+        assert len(rows) == pytest.approx(600, abs=150)
+        assert all(r.text is not None for r in rows)
+        assert sum(r.text.startswith("text") for r in rows) == pytest.approx(300, abs=100)
