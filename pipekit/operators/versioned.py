@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from pipekit.session import remember_written, written_here
 
 DEFAULT_RETENTION_HOURS = 168
+ROWS_PER_FILE = 1_000_000
 
 
 class VersionedTableError(RuntimeError):
@@ -380,7 +381,8 @@ class VersionedTable:
                  rows_per_file: int | None = None, where: str | None = None) -> Commit:
         """Rewrite the current content into fewer, larger files, optionally Z-order clustered.
 
-        ``target_files`` (or ``rows_per_file``) sets the file count. Z-ordering range-partitions
+        The file count grows with the table, one for every ``rows_per_file`` rows (``ROWS_PER_FILE`` by default),
+        unless ``target_files`` sets it. Z-ordering range-partitions
         by the interleaved bits of ``z_order_by`` and sorts each file by it, so per-file min/max of
         each of those columns cover narrow ranges. ``where`` limits the rewrite to matching rows;
         the rest is kept as it is.
@@ -389,7 +391,7 @@ class VersionedTable:
         current = self._read_commit(latest)
         files = target_files
         if files is None:
-            files = max(1, -(-latest.num_rows // rows_per_file)) if rows_per_file else 1
+            files = max(1, -(-latest.num_rows // (rows_per_file or ROWS_PER_FILE)))
         if where is not None:
             cond = F.coalesce(F.expr(where), F.lit(False))
             untouched, part = current.filter(~cond), current.filter(cond)

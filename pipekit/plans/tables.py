@@ -133,17 +133,17 @@ def table_vacuum_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "version bigint, readable boolean")
 
 
-def table_compact_job(spark: SparkSession, root: str, small_files: int = 200, target_files: int = 4) -> DataFrame:
+def table_compact_job(spark: SparkSession, root: str, small_files: int = 200) -> DataFrame:
     table = VersionedTable(spark, work_dir(spark, "events_compact") + "/events")
     table.write(read_table(spark, root, "user_events").repartition(small_files))
-    table.optimize(target_files=target_files)
+    table.optimize()
     return table.read()
 
 
-def table_zorder_job(spark: SparkSession, root: str, files: int = 8) -> DataFrame:
+def table_zorder_job(spark: SparkSession, root: str) -> DataFrame:
     table = VersionedTable(spark, work_dir(spark, "events_zorder") + "/events")
     table.write(read_table(spark, root, "user_events"))
-    table.optimize(target_files=files, z_order_by=["user_id", "timestamp"])
+    table.optimize(z_order_by=["user_id", "timestamp"])
     return table.read()
 
 

@@ -6,6 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from pipekit.operators import versioned
 from pipekit.operators.versioned import VersionedTable, VersionedTableError
 
 SCHEMA = "k string, a string, b int"
@@ -131,6 +132,16 @@ def test_compaction_and_zorder_keep_content(spark, tmp_path):
     assert sum(r["span"] for r in per_file) / len(per_file) < 0.75 * 3000 * 60
 
 
+def test_compaction_makes_more_files_of_a_larger_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 500)
+    t = VersionedTable(spark, str(tmp_path / "t"))
+    for rows, files in ((400, 1), (3000, 6)):
+        t.write(spark.range(rows).repartition(20), mode="overwrite")
+        for order in (None, ["id"]):
+            t.optimize(z_order_by=order)
+            assert t.read().select(F.input_file_name()).distinct().count() == files
+
+
 def test_an_append_during_an_upsert_is_not_lost(spark, tmp_path, monkeypatch):
     t = table(spark, tmp_path, [("k1", "x", 1)])
     write, appended = VersionedTable._write_segment, []
