@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.llm.words import WordTable, hash_words, mix, shingles, words_of
+from pipekit.llm.words import mix, shingles, word_hasher, words_of
 from pipekit.session import read_table
 
 CONTAINMENT = 0.8
@@ -37,7 +37,7 @@ class ItemIndex:
     """Sketches of benchmark items by size class, with their shingles for the exact check."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        hashes = WordTable(hash_words)
+        hashes = word_hasher()
         self.ids, self.shingles = [], []
         entries: dict[int, list[tuple[np.ndarray, int]]] = {}
         for item, text in items:
@@ -104,7 +104,7 @@ class _Lookup:
 
 def _match_batches(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordTable(hash_words)
+        hashes = word_hasher()
         for batch in batches:
             rows, items, shares = [], [], []
             for row, text in enumerate(batch.column("text")):
@@ -121,7 +121,7 @@ def _match_batches(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 def _keep_batches(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordTable(hash_words)
+        hashes = word_hasher()
         for batch in batches:
             own = (shingles(hashes(words_of(text.as_py()))) for text in batch.column("text"))
             yield batch.filter(pa.array([not len(s) or not index.value.matches(s) for s in own], pa.bool_()))

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipekit.llm.words import text_slices
 from pipekit.session import read_table
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
@@ -145,21 +146,11 @@ def _restore_slice(rows: pa.RecordBatch) -> dict[str, pa.Array]:
     return {"text": _strings(texts.bytes[np.arange(total) + _shifts(total, [start, a, b], moves)], size)}
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``SLICE_BYTES`` bytes of text each."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    ends = np.cumsum(sizes) // SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
-    for first, last in zip(cuts[:-1], cuts[1:]):
-        if last > first:
-            yield batch.slice(first, last - first)
-
-
 def _by_slices(make: Callable[[pa.RecordBatch], dict[str, pa.Array]],
                column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _slices(batch, column):
+            for rows in text_slices(batch, column, SLICE_BYTES):
                 made = make(rows)
                 yield pa.RecordBatch.from_arrays([rows.column(0), *made.values()], [rows.schema.names[0], *made])
     return run

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.llm.words import WordTable, hash_words, mix, shingles, words_of
+from pipekit.llm.words import mix, shingles, word_hasher, words_of
 from pipekit.operators.graph import connected_components
 from pipekit.operators.joins import broadcast_if_small
 from pipekit.session import read_table, work_dir
@@ -96,7 +96,7 @@ def _read_profiles(profiles: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordTable(hash_words)
+    hashes = word_hasher()
     for batch in batches:
         keys, profiles = [], []
         for text in batch.column("text"):
@@ -160,7 +160,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordTable(hash_words)
+    hashes = word_hasher()
 
     @lru_cache(maxsize=16)
     def sequence(text: str) -> np.ndarray:

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipekit.llm.words import _Numbering
+from pipekit.llm.words import text_slices
 from pipekit.operators.joins import broadcast_if_small
 from pipekit.session import read_table, work_dir
 
@@ -40,7 +40,9 @@ LEAST_STATE = np.uint64(1 << 31)
 CODERS = 2048
 BLOCK_IDS = 1 << 19
 SEGMENT_IDS = 1 << 22
-TEXTS_AT_ONCE = 4096
+SLICE_BYTES = 1 << 23
+PORTION_CHARACTERS = 1 << 18
+CACHE_BYTES = 48 << 20
 
 _WORD_BITS, _SCALE = np.uint64(32), np.uint64(SCALE_BITS)
 _UNIT = re.compile(r"(?: ?[^ ]+| +(?!\S))(?: +(?!\S)[^ ]*)*")
@@ -136,41 +138,47 @@ def decode_segment(payload: bytes) -> np.ndarray:
 
 
 class _IdTable:
-    """Token ids of distinct strings, encoded in bulk and joined for whole texts."""
+    """Token ids of distinct strings, each encoded when it is first met.
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = 1_000_000):
+    Strings and ids are held as two Arrow columns. Once they take ``capacity`` bytes the table starts afresh,
+    which bounds its memory and changes no result.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], capacity: int = CACHE_BYTES):
         self._encode, self._capacity = encode, capacity
         self._clear()
 
     def _clear(self) -> None:
-        self._numbers = _Numbering()
-        self._ids, self._starts, self._filled = np.empty(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), 0
+        self._strings, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def __call__(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``strings`` end to end, and where those of each begin and the last end."""
-        if len(self._numbers) > self._capacity:
+        if self._strings.nbytes + self._ids.nbytes > self._capacity:
             self._clear()
         coded = strings.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        numbers = np.fromiter(map(self._numbers.__getitem__, distinct), np.int64, len(distinct))
-        if self._numbers.new:
-            self._add(*self._encode(self._numbers.new))
-            self._numbers.new = []
-        at = numbers[coded.indices.to_numpy()]
-        start = self._starts[at]
-        size = self._starts[at + 1] - start
-        bounds = np.concatenate([[0], np.cumsum(size)])
-        return self._ids[np.repeat(start - bounds[:-1], size) + np.arange(bounds[-1])], bounds
-
-    def _add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
-        end, strings = self._filled + len(ids), len(self._numbers)
-        if end > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.empty(end, np.uint32)])
-        if strings + 1 > len(self._starts):
-            self._starts = np.concatenate([self._starts, np.zeros(strings + 1, np.int64)])
-        self._ids[self._filled:end] = ids
-        self._starts[strings - len(sizes) + 1:strings + 1] = self._filled + np.cumsum(sizes)
-        self._filled = end
+        at = pc.index_in(coded.dictionary, value_set=self._strings)
+        if at.null_count:
+            new = at.is_null()
+            places = len(self._strings) - 1 + np.cumsum(new.to_numpy(zero_copy_only=False))
+            self._add(coded.dictionary.filter(new))
+            at = pc.if_else(new, pa.array(places, pa.int32()), at)
+        found = self._ids.take(at.take(coded.indices))
+        offsets = found.offsets.to_numpy()
+        return found.values.to_numpy(), offsets
+
+    def _add(self, new: pa.Array) -> None:
+        """Encode ``new`` in portions, since the tokenizer keeps some hundred bytes for each token of a call."""
+        ids, sizes = [], []
+        portions = np.cumsum(pc.utf8_length(new).to_numpy()) // PORTION_CHARACTERS
+        cuts = [0, *(np.flatnonzero(np.diff(portions)) + 1).tolist(), len(new)]
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            own, own_sizes = self._encode(new[first:last].to_pylist())
+            ids.append(own)
+            sizes.append(own_sizes)
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        added = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(np.concatenate(ids)))
+        self._strings = pa.concat_arrays([self._strings, new])
+        self._ids = pa.concat_arrays([self._ids, added])
 
 
 class TextEncoder:
@@ -196,7 +204,7 @@ class TextEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [self._whole(text) for text in texts]
+        found = [np.array(own.ids, np.uint32) for own in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.concatenate(found), np.array([len(ids) for ids in found], np.int64)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -229,7 +237,7 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer_file: str) -> TextEncoder:
-    """The encoder of this process, which keeps the words it has met from one task to the next."""
+    """The encoder of this process, which keeps the words it has met, within bounds, from one task to the next."""
     return TextEncoder(tokenizer_file)
 
 
@@ -245,8 +253,7 @@ def _segment_batches(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]]
                  pa.array([encode_segment(np.concatenate(ids))], pa.binary())],
                 ["part", "segment", "n_ids", "doc_ids", "sizes", "payload"])
 
-        slices = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
-        for rows in slices:
+        for rows in (rows for batch in batches for rows in text_slices(batch, "text", SLICE_BYTES)):
             texts = [text or "" for text in rows.column("text").to_pylist()]
             for doc, own in zip(rows.column("id").to_pylist(), encode(texts)):
                 own = np.append(own, np.uint32(END_ID))

@@ -30,6 +30,7 @@ TRAINING_DOCUMENTS = 10_000
 STEPS = 40
 SLICE_WORDS = 500_000
 SPAN_PROBABILITY = 0.5
+TEXTS_AT_ONCE = 500
 
 
 def _forms(word: str) -> list[str]:
@@ -250,53 +251,48 @@ def toxic_spans(text: str, odds: np.ndarray) -> list[dict]:
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
 
 
+class _Scorer:
+    """Scores texts in slices; words that return are scored once."""
+
+    def __init__(self, model: ToxicityModel):
+        self._model, self._table = model, WordTable(model.word_scores, capacity=200_000)
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each slice of ``texts`` the scores, the log odds of all words, and how many of them each text has."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            own = slice(start, start + TEXTS_AT_ONCE)
+            parts = [self._table(words_of(text.as_py())) for text in texts[own]]
+            sizes = np.array([len(p) for p in parts])
+            odds = word_odds(self._model, np.concatenate(parts), sizes)
+            yield own, self._model.score(document_features(odds, sizes)), odds, sizes
+
+
 def _score_batches(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        table = WordTable(model.word_scores)
+        scorer = _Scorer(shared.value)
         for batch in batches:
-            scores, spans = [], []
-            for start in range(0, batch.num_rows, 500):
-                texts = batch.column("text").slice(start, 500).to_pylist()
-                parts = [table(words_of(text)) for text in texts]
-                sizes = np.array([len(p) for p in parts])
-                words = np.concatenate(parts)
-                odds = word_odds(model, words, sizes)
-                features = document_features(odds, sizes)
-                scores.append(model.score(features))
+            for own, scores, odds, sizes in scorer(batch.column("text")):
                 ends = np.cumsum(sizes)
-                spans += [toxic_spans(text, odds[end - size:end]) if top > 0 else []
-                          for text, size, end, top in zip(texts, sizes, ends, features[:, 0])]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in batch.schema.names if c != "text"),
-                 pa.array(np.concatenate(scores) if scores else [], pa.float64()), pa.array(spans, _SPANS)],
-                [*(c for c in batch.schema.names if c != "text"), "score", "spans"])
+                spans = [toxic_spans(text.as_py(), odds[end - size:end]) if size and odds[end - size:end].max() > 0 else []
+                         for text, size, end in zip(batch.column("text")[own], sizes, ends)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id")[own], pa.array(scores, pa.float64()), pa.array(spans, _SPANS)], ["id", "score", "spans"])
     return score
 
 
 def filter_toxic(docs: DataFrame, model: ToxicityModel, below: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` (text and any other columns) whose text scores below ``below``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = _score_batches(shared)
-        for batch, scored in _beside(batches, score):
-            yield batch.filter(pa.array(scored.column("score").to_numpy(zero_copy_only=False) < below))
+    """The rows of ``docs`` (text and any other columns) whose text scores below ``below``.
 
-    return docs.mapInArrow(clean, docs.schema)
-
-
-def _beside(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
-    """Each batch with what ``function`` makes of its texts."""
-    held: list[pa.RecordBatch] = []
+    Null and empty texts score as clean ones do. Only the texts are sent to Python.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def texts() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held.append(batch)
-            yield batch.select(["text"])
+    def clean(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = _Scorer(shared.value)
+        for column in texts:
+            yield pa.array(np.concatenate([np.zeros(0), *(scores for _, scores, _, _ in scorer(column))]) < below)
 
-    for made in function(texts()):
-        yield held.pop(), made
+    return docs.where(F.arrow_udf(clean, "boolean", F.ArrowUDFType.SCALAR_ITER)(F.col("text")))
 
 
 def sample_labelled(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> list:
@@ -319,9 +315,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, "text").mapInArrow(
-        _score_batches(shared),
-        f"`{id_col}` {kind}, score double, spans array<struct<start:int,end:int,probability:double>>")
+    return docs.select(F.col(id_col).alias("id"), "text").mapInArrow(
+        _score_batches(shared), f"id {kind}, score double, spans array<struct<start:int,end:int,probability:double>>"
+    ).withColumnRenamed("id", id_col)
 
 
 def held_out() -> Column:

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD = re.compile(r"\w+")
 SHINGLE_WORDS = 5
@@ -23,6 +25,15 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
+def text_slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows of ``batch`` with about ``most`` bytes of text in ``column`` each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1).tolist(), batch.num_rows]
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        if last > first:
+            yield batch.slice(first, last - first)
+
+
 class _Numbering(dict):
     """Numbers words in order of first sight and keeps those whose value is still to be computed."""
 
@@ -72,6 +83,11 @@ def hash_words(words: list[str]) -> np.ndarray:
     return np.frombuffer(digests, dtype="<u8").astype(np.uint64)
 
 
+def word_hasher() -> WordTable:
+    """Hashes of words by table. They cost little to compute, so the table stays small."""
+    return WordTable(hash_words, capacity=200_000)
+
+
 def shingles(word_hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Hash of every run of ``size`` words in text order.
 
