@@ -1,11 +1,11 @@
 """Near-duplicate documents by order MinHash, verified by banded alignment.
 
-A text is the sequence of its five-word shingles. A sketch tells repeated shingles apart by occurrence
-numbers, draws the few smallest under one hash function and keeps them in text order, so two texts
-share a sketch when they share shingles *and* their order. Texts that share a sketch are candidates.
-They are near copies when the longest common subsequence of their shingles, found within the band a
-similar pair cannot leave, makes up at least 0.8 of all their shingles. Occurrence numbers play no part in
-that: a line missing from one text would renumber all its later repeats.
+A sketch tells a text's repeated five-word shingles apart by occurrence numbers, draws the few smallest under one
+hash function and keeps them in text order, so two texts share a sketch when they share shingles *and* their order.
+Texts that share a sketch are candidates. They are near copies when the longest common subsequence of their words,
+found within the band a similar pair cannot leave, makes up at least 0.8 of all their words. Words decide, not
+shingles, because one changed word changes five shingles: a copy with every twentieth word changed keeps 0.9 of its
+words, but only 0.6 of its shingles.
 
 Groups of copies may hold a large part of the corpus, so the candidates of a bucket are compared with
 one leader only, and with another one each turn until hardly any of them match. That settles nearly
@@ -27,15 +27,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipekit.llm.words import mix, shingles, word_hasher, words_of
+from pipekit.llm.words import SHINGLE_WORDS, mix, shingles, word_hasher, words_of
 from pipekit.operators.graph import connected_components
 from pipekit.operators.joins import broadcast_if_small
 from pipekit.session import read_table, work_dir
 
 SIMILARITY = 0.8
 SKETCHES = 20
-SKETCH_SHINGLES = 5
-SHORT_TEXT = 10
+SKETCH_SHINGLES = 3
+SHORT_TEXT = 50  # words; up to here sketches of two-word shingles find what few five-word shingles would miss
 PROFILE_BINS = 256
 PROFILE_BITS = 2048
 SETTLING_SHARE = 0.01
@@ -80,7 +80,7 @@ def _content() -> Column:
 
 
 def _profile(labelled: np.ndarray) -> bytes:
-    """Number of shingles, their counts in a few bins, and a bit for each of many more bins that holds any."""
+    """Number of words, their counts in a few bins, and a bit for each of many more bins that holds any."""
     counts = np.bincount((labelled & np.uint64(PROFILE_BINS - 1)).astype(np.int64), minlength=PROFILE_BINS)
     bits = np.zeros(PROFILE_BITS, dtype=np.uint8)
     bits[((labelled >> np.uint64(20)) & np.uint64(PROFILE_BITS - 1)).astype(np.int64)] = 1
@@ -100,17 +100,11 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         keys, profiles = [], []
         for text in batch.column("text"):
-            own = shingles(hashes(words_of(text.as_py())))
-            if not len(own):
-                keys.append([])
-                profiles.append(_profile(own))
-                continue
-            labelled = label_occurrences(own)
-            found = [order_sketches(labelled, SKETCH_SHINGLES)]
-            if len(own) <= SHORT_TEXT:
-                found.append(order_sketches(labelled, 2))
-            keys.append(np.concatenate(found).view(np.int64))
-            profiles.append(_profile(labelled))
+            words = hashes(words_of(text.as_py()))
+            profiles.append(_profile(label_occurrences(words) if len(words) else words))
+            found = [order_sketches(label_occurrences(shingles(words, size)), SKETCH_SHINGLES)
+                     for size in ((SHINGLE_WORDS, 2) if len(words) <= SHORT_TEXT else (SHINGLE_WORDS,)) if len(words)]
+            keys.append(np.concatenate(found).view(np.int64) if found else [])
         yield pa.RecordBatch.from_arrays(
             [batch.column("content"), pa.array(keys, pa.list_(pa.int64())), pa.array(profiles, pa.binary())],
             ["content", "keys", "profile"])
@@ -142,20 +136,26 @@ def common_length(a: np.ndarray, b: np.ndarray, reach: int) -> int:
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Common subsequence of two shingle sequences as a share of all their shingles.
+    """Common subsequence of two word sequences as a share of all their words.
 
     Pairs below ``least`` may come out as less than they have. A pair that reaches it leaves at most
-    ``(1 - least) / (1 + least)`` of its shingles unaligned, so no aligned pair lies further than that
+    ``(1 - least) / (1 + least)`` of its words unaligned, so no aligned pair lies further than that
     from the diagonal.
     """
-    total = len(a) + len(b)
-    _, at_a, at_b = np.intersect1d(label_occurrences(a), label_occurrences(b), assume_unique=True, return_indices=True)
-    common = len(at_a)
-    if not common or common < least * (total - common):
+    total, shorter = len(a) + len(b), min(len(a), len(b))
+    if not shorter or shorter < least * (total - shorter):
         return 0.0
-    path = at_b[np.argsort(at_a)]
-    if not (path[1:] > path[:-1]).all():
-        common = common_length(a, b, int(total * (1 - least) / (1 + least)) + 1)
+    differs = a[:shorter] != b[:shorter]
+    head = int(differs.argmax()) if differs.any() else shorter
+    differs = a[::-1][:shorter - head] != b[::-1][:shorter - head]
+    tail = int(differs.argmax()) if differs.any() else shorter - head
+    a, b = a[head:len(a) - tail], b[head:len(b) - tail]
+    common = head + tail
+    if len(a) and len(b):
+        both = common + len(np.intersect1d(label_occurrences(a), label_occurrences(b), assume_unique=True))
+        if both < least * (total - both):
+            return 0.0
+        common += common_length(a, b, int(total * (1 - least) / (1 + least)) + 1)
     return common / (total - common)
 
 
@@ -164,7 +164,7 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     @lru_cache(maxsize=16)
     def sequence(text: str) -> np.ndarray:
-        return shingles(hashes(words_of(text)))
+        return hashes(words_of(text))
 
     for batch in batches:
         scores = [aligned_similarity(sequence(x.as_py()), sequence(y.as_py()))
@@ -194,7 +194,7 @@ def _similar_in_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     classes, contents, full = right["class"].to_numpy(), right.content.to_numpy(), (bins == 255).any(axis=1)
     found = []
     for size, own_bits, own_bins, own, label in zip(*_read_profiles(left.profile), left.content, left["class"]):
-        # every bit that only one text has stands for a shingle that the other lacks
+        # every bit that only one text has stands for a word that the other lacks
         common = np.minimum(size - np.bitwise_count(own_bits & ~bits).sum(axis=1, dtype=np.int64),
                             sizes - np.bitwise_count(bits & ~own_bits).sum(axis=1, dtype=np.int64))
         may = np.flatnonzero((common >= SIMILARITY * (size + sizes - common)) & (classes != label))
@@ -300,15 +300,18 @@ def _own_class(row: Column) -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` (doc_id, text and any other columns) for each class: that of its smallest id."""
+    """One row of ``docs`` (doc_id, text and any other columns) for each class: that of its smallest id.
+
+    Rows with a null text belong to no class and all stay; empty texts are copies of one another.
+    """
     path = work_dir(docs.sparkSession, "near-duplicates")
-    keyed = docs.where("text is not null").withColumn("_content", _content())
+    rows = docs.where("text is not null").select("doc_id", _content().alias("content"), F.struct("*").alias("row"))
     classes = _text_classes(docs.select("text"), path)
-    kept = (keyed.select("doc_id", F.col("_content").alias("content")).join(classes, "content", "left")
+    kept = (rows.select("doc_id", "content").join(classes, "content", "left")
             .groupBy(F.coalesce("class", "content").alias("class")).agg(F.min(F.struct("doc_id", "content")).alias("first"))
-            .select(F.col("first.doc_id").alias("_kept_id"), F.col("first.content").alias("_content")))
-    one = (keyed.join(kept, "_content").where(F.col("doc_id").eqNullSafe(F.col("_kept_id")))
-           .dropDuplicates(["_content"]).select(docs.columns))
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.content").alias("content")))
+    one = (rows.join(kept, "content").where(F.col("doc_id").eqNullSafe(F.col("kept_id")))
+           .dropDuplicates(["content"]).select("row.*"))
     return one.unionByName(docs.where("text is null"))
 
 

@@ -292,7 +292,7 @@ def filter_toxic(docs: DataFrame, model: ToxicityModel, below: float = 0.5) -> D
         for column in texts:
             yield pa.array(np.concatenate([np.zeros(0), *(scores for _, scores, _, _ in scorer(column))]) < below)
 
-    return docs.where(F.arrow_udf(clean, "boolean", F.ArrowUDFType.SCALAR_ITER)(F.col("text")))
+    return docs.where(F.arrow_udf(clean, "boolean")(F.col("text")))
 
 
 def sample_labelled(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> list:

@@ -4,22 +4,17 @@ import numpy as np
 import pytest
 
 from pipekit.llm import near_duplicates as nd
+from pipekit.llm.words import hash_words
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
 
 
-def plain_shingles(text):
-    """Five-word shingles, spelled out."""
-    words = nd.words_of(text)
-    return [tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))] if words else []
-
-
-def hashed_shingles(text):
-    return nd.shingles(nd.hash_words(nd.words_of(text)))
+def hashed_words(text):
+    return hash_words(nd.words_of(text))
 
 
 def exact_similarity(a, b):
-    """Longest common subsequence over all shingles, by the full table."""
-    a, b = plain_shingles(a), plain_shingles(b)
+    """Longest common subsequence over all words, by the full table."""
+    a, b = nd.words_of(a), nd.words_of(b)
     if not a or not b:
         return 0.0
     row = [0] * (len(b) + 1)
@@ -69,7 +64,7 @@ def test_banded_alignment_equals_the_full_table():
         text = prose(seed, 40 + seed)
         other = edited(text, [seed % 30, (7 * seed) % 40]) if seed % 3 else text + " " + prose(seed, 8)
         exact = exact_similarity(text, other)
-        found = nd.aligned_similarity(hashed_shingles(text), hashed_shingles(other))
+        found = nd.aligned_similarity(hashed_words(text), hashed_words(other))
         assert found == pytest.approx(exact) if exact >= 0.8 else found < 0.8
 
 
@@ -87,8 +82,8 @@ def test_repeated_lines_align_after_one_of_them_changed(monkeypatch, tile):
     for other in others:
         exact = exact_similarity(whole, other)
         assert exact > 0.9
-        assert nd.aligned_similarity(hashed_shingles(whole), hashed_shingles(other)) == pytest.approx(exact)
-        assert nd.aligned_similarity(hashed_shingles(other), hashed_shingles(whole)) == pytest.approx(exact)
+        assert nd.aligned_similarity(hashed_words(whole), hashed_words(other)) == pytest.approx(exact)
+        assert nd.aligned_similarity(hashed_words(other), hashed_words(whole)) == pytest.approx(exact)
 
 
 def test_copies_with_a_repeated_line_share_a_class(spark):
@@ -97,10 +92,22 @@ def test_copies_with_a_repeated_line_share_a_class(spark):
     assert found_classes(documents(spark, texts)) == expected_classes(texts)
 
 
+def test_lightly_edited_copies_join_their_original(spark):
+    """One word in twenty changed, and other words put in or left out; unrelated texts of the same words stay apart."""
+    texts = []
+    for seed in range(20):
+        own = prose(4000 + seed, 100)
+        words = own.split(" ")
+        texts += [own, edited(own, [10 + seed % 3, 25, 49, 66, 90]), " ".join(words[:30] + ["new"] * 3 + words[30:70] + words[74:]),
+                  " ".join(sorted(words))]
+    expected = [k // 4 * 4 + (3 if k % 4 == 3 else 0) for k in range(len(texts))]
+    assert found_classes(documents(spark, texts)) == expected == expected_classes(texts)
+
+
 def test_order_of_passages_matters():
     words = prose(3, 200).split(" ")
-    a, b = (nd.shingles(nd.hash_words(x)) for x in (words, words[100:] + words[:100]))
-    assert len(np.intersect1d(a, b)) > 0.9 * len(a)
+    a, b = (hash_words(x) for x in (words, words[100:] + words[:100]))
+    assert (np.sort(a) == np.sort(b)).all()
     assert nd.aligned_similarity(a, b) < 0.8
 
 
@@ -116,10 +123,10 @@ def test_odd_texts_stand_alone_and_one_row_of_each_class_stays(spark):
 
 def test_dropping_keeps_rows_columns_and_clashing_names(spark):
     own = prose(1, 50)
-    docs = documents(spark, [own, edited(own, [20]), None, None, prose(2, 50)], content="c", key=7, **{"class": "k"})
+    docs = documents(spark, [own, edited(own, [20]), None, None, prose(2, 50)], content="c", key=7, _content="d", _kept_id=8, row=9, kept_id=1, **{"class": "k"})
     kept = nd.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id, r.content, r.key, r["class"]) for r in kept.collect()) == [(k, "c", 7, "k") for k in (0, 2, 3, 4)]
+    assert sorted((r.doc_id, *tuple(r)[3:]) for r in kept.collect()) == [(k, "c", 7, "d", 8, 9, 1, "k") for k in (0, 2, 3, 4)]
 
 
 def test_empty_table(spark):
