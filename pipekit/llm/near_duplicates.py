@@ -10,14 +10,15 @@ words, but only 0.6 of its shingles.
 Groups of copies may hold a large part of the corpus, so the candidates of a bucket are compared with
 one leader only, and with another one each turn until hardly any of them match. That settles nearly
 every true group. Members of a bucket which are then still in different classes are compared with one another
-in blocks inside the tasks, where a bound from their shingle profiles discards almost all pairs before
-any text is read. No link between texts that share
+in blocks inside the tasks, where a bound from their word profiles discards almost all pairs before
+any text is read. Of any two classes the most similar pairs by this bound are aligned first, and the others only while
+the classes stay apart. No link between texts that share
 a sketch is lost, and no bucket is capped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -41,6 +42,7 @@ PROFILE_BITS = 2048
 SETTLING_SHARE = 0.01
 BLOCK_ROWS = 4096
 TILE_COLUMNS = 8192
+PAIRS_HELD = 200_000
 
 _SEEDS = mix(np.arange(1, 2 * SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -88,7 +90,7 @@ def _profile(labelled: np.ndarray) -> bytes:
                      np.minimum(counts, 255).astype(np.uint8).tobytes()])
 
 
-def _read_profiles(profiles: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _read_profiles(profiles: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sizes, bits (as 64-bit words) and bin counts of all profiles."""
     rows = np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, 8 + PROFILE_BITS // 8 + PROFILE_BINS)
     words = np.ascontiguousarray(rows[:, :-PROFILE_BINS]).view(np.uint64)
@@ -186,26 +188,58 @@ def _verify(spark: SparkSession, pairs: DataFrame, texts: DataFrame, path: str)
     return spark.read.parquet(f"{path}/links")
 
 
-def _similar_in_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different classes in one pair of blocks that may still be similar by their profiles."""
-    first, second = key[1], key[2]
-    left, right = rows[rows.block == first], rows[rows.block == second]
-    sizes, bits, bins = _read_profiles(right.profile)
-    classes, contents, full = right["class"].to_numpy(), right.content.to_numpy(), (bins == 255).any(axis=1)
-    found = []
-    for size, own_bits, own_bins, own, label in zip(*_read_profiles(left.profile), left.content, left["class"]):
-        # every bit that only one text has stands for a word that the other lacks
-        common = np.minimum(size - np.bitwise_count(own_bits & ~bits).sum(axis=1, dtype=np.int64),
-                            sizes - np.bitwise_count(bits & ~own_bits).sum(axis=1, dtype=np.int64))
-        may = np.flatnonzero((common >= SIMILARITY * (size + sizes - common)) & (classes != label))
-        common = np.minimum(own_bins, bins[may]).sum(axis=1, dtype=np.int64)
-        may = may[(common >= SIMILARITY * (size + sizes[may] - common)) | full[may] | (own_bins == 255).any()]
-        found += [(own, other) for other in contents[may] if first != second or own < other]
-    return pd.DataFrame([(min(p), max(p)) for p in found], columns=["a", "b"])
-
-
-def _unsettled_pairs(members: DataFrame, classes: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Candidates of buckets whose members still belong to different classes, each pair once."""
+def _highest_similarity(size_a, bits_a: np.ndarray, bins_a: np.ndarray, size_b, bits_b: np.ndarray, bins_b: np.ndarray) -> np.ndarray:
+    """What the similarity of each two texts cannot exceed by their profiles."""
+    # every bit that only one text has stands for a word that the other lacks
+    common = np.minimum(size_a - np.bitwise_count(bits_a & ~bits_b).sum(axis=-1, dtype=np.int64),
+                        size_b - np.bitwise_count(bits_b & ~bits_a).sum(axis=-1, dtype=np.int64))
+    full = (bins_a == 255).any(axis=-1) | (bins_b == 255).any(axis=-1)
+    common = np.where(full, common, np.minimum(common, np.minimum(bins_a, bins_b).sum(axis=-1, dtype=np.int64)))
+    return common / np.maximum(size_a + size_b - common, 1)
+
+
+def _similar_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) that may be similar by their profiles."""
+    for batch in batches:
+        if batch.num_rows:
+            bound = _highest_similarity(*(x for c in ("profile_a", "profile_b") for x in _read_profiles(batch.column(c).to_pylist())))
+            yield batch.select(["a", "b"]).filter(pa.array(bound >= SIMILARITY))
+
+
+def _best_of_classes(pairs: list[pd.DataFrame], most: int) -> pd.DataFrame:
+    """The ``most`` pairs with the highest bounds for every two classes."""
+    return pd.concat(pairs).sort_values(["bound", "a", "b"], ascending=False).groupby(["low", "high"], sort=False).head(most)
+
+
+def _similar_in_block(most: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Pairs of different classes in one pair of blocks that may still be similar by their profiles.
+
+    One similar pair makes two classes one, so only the ``most`` promising pairs of any two are returned.
+    """
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        first, second = key[1], key[2]
+        rows = rows.assign(label=pd.factorize(rows["class"])[0])
+        left, right = rows[rows.block == first], rows[rows.block == second]
+        sizes, bits, bins = _read_profiles(right.profile)
+        labels, contents = right.label.to_numpy(), right.content.to_numpy()
+        found, held = [pd.DataFrame({"a": [], "b": [], "low": [], "high": [], "bound": []})], 0
+        for size, own_bits, own_bins, own, label in zip(*_read_profiles(left.profile), left.content, left.label):
+            bound = _highest_similarity(size, own_bits, own_bins, sizes, bits, bins)
+            may = np.flatnonzero((bound >= SIMILARITY) & (labels != label))
+            bound = bound[may]
+            others = contents[may]
+            found.append(pd.DataFrame({"a": [min(own, x) for x in others], "b": [max(own, x) for x in others],
+                                       "low": np.minimum(labels[may], label), "high": np.maximum(labels[may], label), "bound": bound}))
+            held += len(may)
+            if held > PAIRS_HELD:
+                found = [_best_of_classes(found, most)]
+                held = 0
+        return _best_of_classes(found, most)[["a", "b"]].drop_duplicates()
+    return compare
+
+
+def _unsettled_pairs(members: DataFrame, classes: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
+    """Candidates of buckets whose members still belong to different classes, ``most`` for any two classes of a block."""
     labelled = members.join(classes, "content")
     mixed = (labelled.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"),
                                          F.count("*").alias("n")).where("low <> high"))
@@ -219,18 +253,21 @@ def _unsettled_pairs(members: DataFrame, classes: DataFrame, sketches: DataFrame
     # comparing takes far longer than reading, so the tasks' number must not follow their bytes
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (blocked.join(profiles, "content").repartition(tasks, "key", "first", "second")
-            .groupBy("key", "first", "second").applyInPandas(_similar_in_block, "a binary, b binary").distinct())
+            .groupBy("key", "first", "second").applyInPandas(_similar_in_block(most), "a binary, b binary").distinct())
 
 
-def _leader_pairs(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Each bucket's members of other classes than its leader, paired with the leader of this turn."""
+def _leader_pairs(members: DataFrame, classes: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
+    """Each bucket's members of other classes than its leader that may be similar to the leader of this turn."""
     labelled = members.join(classes, "content")
     leaders = (labelled.groupBy("key")
                .agg(F.min(F.struct(F.xxhash64("content", F.lit(turn)), "content", "class")).alias("leader"),
                     F.min("class").alias("low"), F.max("class").alias("high"))
                .where("low <> high").select("key", "leader.content", "leader.class").toDF("key", "leader", "leading"))
-    return (labelled.join(leaders, "key").where("class <> leading")
-            .select(F.least("leader", "content").alias("a"), F.greatest("leader", "content").alias("b")).distinct())
+    pairs = (labelled.join(leaders, "key").where("class <> leading")
+             .select(F.least("leader", "content").alias("a"), F.greatest("leader", "content").alias("b")).distinct())
+    profiles = sketches.select("content", "profile").dropDuplicates(["content"])
+    return (pairs.join(profiles.toDF("a", "profile_a"), "a").join(profiles.toDF("b", "profile_b"), "b")
+            .mapInArrow(_similar_batches, "a binary, b binary"))
 
 
 def _merge_classes(classes: DataFrame, links: DataFrame, path: str) -> DataFrame:
@@ -262,16 +299,21 @@ def _text_classes(docs: DataFrame, path: str) -> DataFrame:
     tried = []
     for turn in count():
         tried.append(f"{path}/turn-{turn}/pairs")
-        links = _verify(spark, _leader_pairs(members, classes, turn), texts, f"{path}/turn-{turn}")
+        links = _verify(spark, _leader_pairs(members, classes, sketches, turn), texts, f"{path}/turn-{turn}")
         found, pairs = links.count(), spark.read.parquet(tried[-1]).count()
         if found:
             classes = _merge_classes(classes, links, f"{path}/classes-{turn}")
         if found <= SETTLING_SHARE * pairs:
             break
 
-    rest = _unsettled_pairs(members, classes, sketches).join(spark.read.parquet(*tried), ["a", "b"], "left_anti")
-    links = _verify(spark, rest, texts, f"{path}/rest")
-    return classes if links.isEmpty() else _merge_classes(classes, links, f"{path}/classes-rest")
+    for turn in count():
+        rest = _unsettled_pairs(members, classes, sketches, 4 ** turn).join(spark.read.parquet(*tried), ["a", "b"], "left_anti")
+        links = _verify(spark, rest, texts, f"{path}/rest-{turn}")
+        tried.append(f"{path}/rest-{turn}/pairs")
+        if spark.read.parquet(tried[-1]).isEmpty():
+            return classes
+        if not links.isEmpty():
+            classes = _merge_classes(classes, links, f"{path}/classes-rest-{turn}")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
