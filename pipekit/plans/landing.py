@@ -1,8 +1,8 @@
 """Landing job: take raw source records, hold back rows missing a required field, add ingestion
 metadata and write the landed rows partitioned by ingestion date.
 
-A rerun for the same run time replaces only its own ingestion-date partition (dynamic partition
-overwrite), so earlier days stay untouched and reruns never duplicate.
+A rerun for the same run time replaces only its own ingestion-date partition, of landed and of quarantined
+rows, so earlier days stay untouched and reruns never duplicate.
 """
 
 from __future__ import annotations
@@ -69,11 +69,11 @@ def run_landing(spark: SparkSession, records: DataFrame, landed_path: str, quara
     start = time.monotonic()
     null_report = check_nulls(records, list(REQUIRED_FIELDS)).transform(checkpointed)
     landed, quarantined = land(records, as_of)
-    write_parquet(quarantined, quarantine_path, mode="overwrite", partition_by=["ingestion_date"],
-                  dynamic_overwrite=True)
-    write_parquet(landed, landed_path, mode="overwrite", partition_by=["ingestion_date"],
-                  dynamic_overwrite=True, rebalance=True)
-    return LandingRun(landed_path, quarantine_path, as_utc(as_of).date(), null_report,
+    date = as_utc(as_of).date()
+    # all rows share the date, so its folder is written as it is: without a shuffle, and also when no row is left
+    for rows, path in ((quarantined, quarantine_path), (landed, landed_path)):
+        write_parquet(rows.drop("ingestion_date"), f"{path}/ingestion_date={date.isoformat()}")
+    return LandingRun(landed_path, quarantine_path, date, null_report,
                       int((time.monotonic() - start) * 1000))
 
 

@@ -22,10 +22,6 @@ PROFILE_TOPIC = "profiles.snapshot"
 PROFILE_VALUE_COLUMNS = ("user_id", "tier", "country_code", "is_active", "lifetime_value")
 
 
-def _variant_field(v: Column, name: str) -> Column:
-    return F.call_function("variant_get", v, F.lit(f"$.{name}"))
-
-
 def _absent_or_null(field: Column) -> Column:
     return field.isNull() | F.call_function("is_variant_null", field)
 
@@ -37,29 +33,30 @@ def _is_integer(field: Column) -> Column:
 def payload_violations(messages: DataFrame, event_types: DataFrame) -> DataFrame:
     """Messages whose payload breaks the event schema with ``reasons`` (array, in check order).
 
-    The payload is parsed once into a VARIANT; field presence and JSON types are read from it.
+    The payload's fields are parsed once into VARIANTs, which tell their presence and JSON types. Of a repeated field
+    the last one counts.
     The catalog of event types is broadcast when its measured size allows.
     """
     text = msg.value_text(F.col("value"))
-    v = F.call_function("try_parse_json", text)
+    fields = F.from_json(text, ", ".join(f"{name} variant" for name in msg.EVENT_FIELDS))
     catalog = broadcast_if_small(event_types.select(F.col("event_type").alias("__catalog_type")).distinct())
     allowed = F.array(*[F.lit(f) for f in msg.EVENT_FIELDS])
-    df = messages.select("topic", "partition", "offset", "value", text.alias("__text"), v.alias("__v"))
+    df = messages.select("topic", "partition", "offset", "value", text.alias("__text"), fields.alias("__v"))
     envelope = (F.when(F.col("value").isNull(), "null_value")
                 .when(F.length("value") == 0, "empty_value")
                 .when(~F.call_function("is_valid_utf8", F.col("__text")), "invalid_utf8")
-                .when(F.col("__v").isNull(), "not_json")
+                .when(~msg.is_json_text(F.col("__text")), "not_json")
                 .when(~F.col("__text").rlike(r"^\s*\{"), "not_object"))
     df = df.withColumns({
         "__envelope": envelope,
-        "__event_type": F.call_function("try_variant_get", F.col("__v"), F.lit("$.event_type"), F.lit("string")),
+        "__event_type": F.call_function("try_variant_get", F.col("__v.event_type"), F.lit("$"), F.lit("string")),
     })
     df = df.join(catalog, df["__event_type"] == catalog["__catalog_type"], "left")
-    ts = _variant_field(F.col("__v"), "timestamp")
-    ev = _variant_field(F.col("__v"), "event_value")
+    ts = F.col("__v.timestamp")
+    ev = F.col("__v.event_value")
     checks = [
-        ("missing_event_id", _absent_or_null(_variant_field(F.col("__v"), "event_id"))),
-        ("missing_user_id", _absent_or_null(_variant_field(F.col("__v"), "user_id"))),
+        ("missing_event_id", _absent_or_null(F.col("__v.event_id"))),
+        ("missing_user_id", _absent_or_null(F.col("__v.user_id"))),
         ("missing_timestamp", _absent_or_null(ts)),
         ("bad_timestamp", ~_absent_or_null(ts) & ~_is_integer(ts)),
         ("bad_event_value", ~_absent_or_null(ev) & ~_is_integer(ev)),

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.functions import utc_date
 from pipekit.session import read_table, remember_written, work_dir, written_here
-from pipekit.sources.files import list_partitions, write_parquet
+from pipekit.sources.files import has_partitions, list_partitions, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,8 @@ def archive_old_partitions(spark: SparkSession, active_path: str, archive_path:
 
     Both zones must be on one file system. Folders written by another process stay active; they are logged.
     """
+    if not has_partitions(spark, active_path, partition_column):
+        return []
     cutoff = as_of - dt.timedelta(days=retention_days)
     dates = [r[0] for r in list_partitions(spark, active_path, [partition_column])
              .filter(F.col(partition_column) < F.lit(cutoff)).select(partition_column).collect()]
@@ -50,11 +53,12 @@ def archive_old_partitions(spark: SparkSession, active_path: str, archive_path:
 
 def zone_partitions(spark: SparkSession, active_path: str, archive_path: str,
                     partition_column: str = "event_date") -> DataFrame:
-    """One row per date partition: date, zone ('active' or 'archive') and rows."""
-    active = list_partitions(spark, active_path, [partition_column]).withColumn("zone", F.lit("active"))
-    archive = list_partitions(spark, archive_path, [partition_column]).withColumn("zone", F.lit("archive"))
-    return active.unionByName(archive).select(F.col(partition_column).cast("date").alias(partition_column),
-                                              "zone", "rows")
+    """One row per date partition: date, zone ('active' or 'archive') and rows. A zone may be empty or absent."""
+    empty = spark.createDataFrame([], f"`{partition_column}` date, zone string, rows bigint")
+    found = [list_partitions(spark, path, [partition_column])
+             .select(F.col(partition_column).cast("date").alias(partition_column), F.lit(zone).alias("zone"), "rows")
+             for zone, path in (("active", active_path), ("archive", archive_path)) if has_partitions(spark, path, partition_column)]
+    return reduce(DataFrame.unionByName, found, empty)
 
 
 def retention_archive_job(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 11, 16),

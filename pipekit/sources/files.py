@@ -77,6 +77,13 @@ def file_stats(spark: SparkSession, path: str, partition_columns: Sequence[str],
     )
 
 
+def has_partitions(spark: SparkSession, path: str, partition_column: str) -> bool:
+    """Whether the folder ``path`` exists and holds a partition of ``partition_column``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(folder) and any(f.getPath().getName().startswith(f"{partition_column}=") for f in fs.listStatus(folder))
+
+
 def list_partitions(spark: SparkSession, path: str, partition_columns: Sequence[str],
                     schema: T.StructType | None = None) -> DataFrame:
     """One row per partition present in a partitioned dataset: its values and ``rows``.

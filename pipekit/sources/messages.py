@@ -61,10 +61,25 @@ def extract_metadata(df: DataFrame) -> DataFrame:
     )
 
 
+# Closes the array that a payload is wrapped in; whatever follows the payload itself keeps it from being the last element.
+_AFTER_PAYLOAD = "--end-of-value--"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_text(text: Column) -> Column:
+    """True when the text is valid UTF-8 and holds one JSON value and nothing else.
+
+    A JSON reader stops behind the first value, so the text is read as the first of two elements of an array. A key
+    that repeats within an object is no fault.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_AFTER_PAYLOAD}"]')), "array<string>", _STRICT_JSON)
+    return F.coalesce(F.call_function("is_valid_utf8", text) & (F.size(wrapped) == 2)
+                      & (F.get(wrapped, F.lit(1)) == _AFTER_PAYLOAD), F.lit(False))
+
+
 def is_json_object_text(text: Column) -> Column:
-    """True when the text is valid UTF-8 and parses as a JSON object."""
-    return (text.isNotNull() & (F.length(text) > 0) & F.call_function("is_valid_utf8", text)
-            & text.rlike(r"^\s*\{") & F.call_function("try_parse_json", text).isNotNull())
+    """True when the text is valid UTF-8 and holds one JSON object and nothing else."""
+    return is_json_text(text) & text.rlike(r"^\s*\{")
 
 
 def parse_event_payload(df: DataFrame, value_column: str = "value") -> DataFrame:

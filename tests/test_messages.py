@@ -66,6 +66,17 @@ def test_payload_violations_reasons(spark):
     assert found[8] == {"bad_event_value"}
 
 
+def test_a_payload_is_one_json_value_and_nothing_else(spark):
+    """Payloads made up for the test: text behind the object is a fault, a repeated key is none."""
+    good = b'{"event_id":"e","user_id":"u","event_type":"click","timestamp":1,"user_id":"v"}'
+    values = [good, good + b" \n", good + b" x", good + b"}", good + good, good + b"," + good, good + b"],[1", b"{'a':1}"]
+    parsed = msg.parse_json_value(log_frame(spark, values)).orderBy("msg_offset").collect()
+    assert [r.corrupt for r in parsed] == [False] * 2 + [True] * 6
+    catalog = spark.createDataFrame([("click",)], "event_type string")
+    found = conformance_report(payload_violations(log_frame(spark, values), catalog)).collect()
+    assert {(r.offset, r.reason) for r in found} == {(k, "not_json") for k in range(2, 8)}
+
+
 def test_encode_messages_key_column_also_in_value(spark):
     profiles = spark.createDataFrame([("u1", "pro", None, True, 1.5)],
                                      "user_id string, tier string, country_code string, is_active boolean, "

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipekit.operators.versioned import VersionedTable, VersionedTableError
+from pipekit.plans.landing import run_landing
 from pipekit.plans.retention import archive_old_partitions, zone_partitions
 from pipekit.plans.tables import merge_profile_batches
 from pipekit.plans.transform import curated_metrics, read_curated, run_transform
@@ -26,6 +27,25 @@ def test_late_rows_join_the_archive(spark, tmp_path):
     assert sorted(map(tuple, zone_partitions(spark, active, archive).collect())) == [(DAY, "archive", 2), (AS_OF.date(), "active", 2)]
 
 
+@pytest.mark.parametrize("day, zone", [(DAY, "archive"), (AS_OF.date(), "active")])
+def test_one_zone_may_stay_empty(spark, tmp_path, day, zone):
+    active, archive = remember_written(str(tmp_path / "active")), str(tmp_path / "archive")
+    spark.createDataFrame([(1, day)], "n int, event_date date").write.partitionBy("event_date").parquet(active)
+    for _ in range(2):
+        archive_old_partitions(spark, active, archive, AS_OF.date(), 7)
+        assert list(map(tuple, zone_partitions(spark, active, archive).collect())) == [(day, zone, 1)]
+    assert zone_partitions(spark, archive + "/none", archive + "/none").count() == 0
+
+
+def test_landing_again_without_faulty_rows_empties_the_quarantine(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, "pos"), (None, 2, "pos"), ("c", 3, "pos")], "id string, timestamp long, source_system string")
+    landed, quarantine = str(tmp_path / "landed"), str(tmp_path / "quarantine")
+    for given, as_of in ((rows, AS_OF - dt.timedelta(days=1)), (rows, AS_OF), (rows.where("id is not null"), AS_OF)):
+        run_landing(spark, given, landed, quarantine, as_of)
+    assert {(r.id, r.ingestion_date) for r in spark.read.parquet(quarantine).collect()} == {(None, AS_OF.date() - dt.timedelta(days=1))}
+    assert spark.read.parquet(landed).groupBy("ingestion_date").count().orderBy("ingestion_date").toPandas()["count"].tolist() == [2, 2]
+
+
 def test_half_a_batch_after_the_other_is_an_error_and_a_replay_changes_nothing(spark, tables, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "profiles"))
     table.write(read_table(spark, tables, "user_profiles"))
