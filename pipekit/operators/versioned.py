@@ -8,6 +8,8 @@ Layout of a table folder::
 
 A version is a list of data segments plus a schema. Appending adds a segment (nothing is
 rewritten); merge, delete and layout operations write one new segment with the new content.
+A table may be laid out by the values of one column or by buckets of its keys; each value or bucket is then a segment
+of its own, and changes rewrite only the segments they touch.
 Restore commits a new version that points at an earlier version's segments. A commit exists
 once its commit document exists; the document is created with "fail if present", so two
 writers can never both commit the same version number, and a crashed write (data without a
@@ -22,7 +24,8 @@ import json
 import time
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +35,7 @@ from pipekit.session import remember_written, written_here
 
 DEFAULT_RETENTION_HOURS = 168
 ROWS_PER_FILE = 1_000_000
+_PART, _NO_VALUE = "__part", "__none"
 
 
 class VersionedTableError(RuntimeError):
@@ -47,6 +51,7 @@ class Commit:
     segments: list[str]
     schema: str
     parameters: dict = field(default_factory=dict)
+    layout: dict = field(default_factory=dict)  # {"column": name} or {"keys": [names], "buckets": number}
 
     def to_json(self) -> str:
         return json.dumps({
@@ -57,19 +62,31 @@ class Commit:
             "segments": self.segments,
             "schema": self.schema,
             "parameters": self.parameters,
+            "layout": self.layout,
         })
 
     @staticmethod
     def from_json(text: str) -> "Commit":
         d = json.loads(text)
         return Commit(d["version"], dt.datetime.fromisoformat(d["committed_at"]), d["operation"], d["num_rows"],
-                      list(d["segments"]), d["schema"], d.get("parameters", {}))
+                      list(d["segments"]), d["schema"], d.get("parameters", {}), d.get("layout", {}))
 
 
 def _utc(ts: dt.datetime) -> dt.datetime:
     return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts.astimezone(dt.timezone.utc)
 
 
+def _part(layout: Mapping) -> Column:
+    """Name of the segment part that a row belongs to."""
+    if "keys" in layout:
+        return F.pmod(F.xxhash64(*layout["keys"]), F.lit(layout["buckets"])).cast("string")
+    return F.coalesce(F.col(layout["column"]).cast("string"), F.lit(_NO_VALUE))
+
+
+def _part_of_segment(segment: str) -> str:
+    return unquote(segment.rsplit(f"{_PART}=", 1)[1])
+
+
 def _count_rows(df: DataFrame, write) -> int:
     observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
@@ -163,13 +180,14 @@ class VersionedTable:
         return commits[-1] if commits else None
 
     def _commit(self, base: Commit | None, operation: str, num_rows: int, segments: list[str], schema: T.StructType,
-                parameters: Mapping | None = None) -> Commit:
+                parameters: Mapping | None = None, layout: Mapping | None = None) -> Commit:
         """Commit the version after ``base``, the one the change was made from; fails if that version exists."""
         version = 0 if base is None else base.version + 1
         committed_at = dt.datetime.now(dt.timezone.utc)
         if base is not None and committed_at <= base.committed_at:
             committed_at = base.committed_at + dt.timedelta(milliseconds=1)
-        commit = Commit(version, committed_at, operation, int(num_rows), segments, schema.json(), dict(parameters or {}))
+        commit = Commit(version, committed_at, operation, int(num_rows), segments, schema.json(), dict(parameters or {}),
+                        dict(layout or {}))
         # written whole under another name first, so that a crash leaves no half commit behind
         written = self._Path(f"{self.path}/_commits/{version:020d}-{uuid.uuid4().hex}.tmp")
         out = self._fs.create(written, False)
@@ -204,6 +222,33 @@ class VersionedTable:
 
         return segment, _count_rows(df, write)
 
+    def _write_data(self, df: DataFrame, layout: Mapping) -> tuple[list[str], int]:
+        """Segments of ``df`` by its layout, and its number of rows."""
+        if not layout:
+            segment, rows = self._write_segment(df)
+            return [segment], rows
+        segment = self._new_segment()
+        folder = f"{self.path}/{segment}"
+        rows = _count_rows(df.withColumn(_PART, _part(layout)).hint("rebalance", _PART),
+                           lambda d: d.write.partitionBy(_PART).parquet(folder))
+        names = [f.getPath().getName() for f in self._fs.listStatus(self._Path(folder))]
+        return sorted(f"{segment}/{name}" for name in names if name.startswith(f"{_PART}=")), rows
+
+    def _touched(self, base: Commit, parts: DataFrame) -> tuple[Commit, list[str]]:
+        """``base`` reduced to the parts named in ``parts`` (one column), and the segments of all others."""
+        if not base.layout:
+            return base, []
+        names = {r[0] for r in parts.distinct().collect()}  # as many as the table has parts at most, plus new ones
+        inside = [s for s in base.segments if _part_of_segment(s) in names]
+        return replace(base, segments=inside), [s for s in base.segments if s not in set(inside)]
+
+    def _commit_parts(self, base: Commit, touched: Commit, others: list[str], df: DataFrame, operation: str,
+                      parameters: Mapping) -> Commit:
+        """Commit ``df`` in place of the touched segments; the others stay as they are."""
+        kept = base.num_rows - self._read_commit(touched).count() if others else 0
+        segments, rows = self._write_data(df, base.layout)
+        return self._commit(base, operation, kept + rows, others + segments, df.schema, parameters, base.layout)
+
     # ------------------------------------------------------------ reads
 
     def _resolve(self, version: int | None = None, timestamp: dt.datetime | None = None) -> Commit:
@@ -241,6 +286,14 @@ class VersionedTable:
         """The table at ``version`` or as of ``timestamp`` (version wins), else the latest."""
         return self._read_commit(self._resolve(version, timestamp))
 
+    def read_parts(self, values: Sequence) -> DataFrame:
+        """Rows of the latest version with one of ``values`` in the column that the table is laid out by."""
+        base = self._resolve()
+        if "column" not in base.layout:
+            raise VersionedTableError("the table is not laid out by a column")
+        names = {_NO_VALUE if v is None else str(v) for v in values}
+        return self._read_commit(replace(base, segments=[s for s in base.segments if _part_of_segment(s) in names]))
+
     def history(self, limit: int | None = 20) -> DataFrame:
         """Commits newest first: version, committed_at, operation, num_rows, parameters."""
         rows = [(c.version, c.committed_at, c.operation, c.num_rows, json.dumps(c.parameters, sort_keys=True))
@@ -253,16 +306,23 @@ class VersionedTable:
     # ------------------------------------------------------------ writes
 
     def write(self, df: DataFrame, mode: str = "overwrite", merge_schema: bool = False,
-              operation: str = "WRITE", parameters: Mapping | None = None) -> Commit:
+              operation: str = "WRITE", parameters: Mapping | None = None, partition_by: str | None = None,
+              bucket_by: Sequence[str] | None = None, buckets: int | None = None) -> Commit:
         """Commit ``df`` as the new content (``overwrite``) or as added rows (``append``).
 
+        New content may be laid out by the values of ``partition_by``, or by ``buckets`` of the keys ``bucket_by`` (by
+        default one for every ``ROWS_PER_FILE`` rows). Later changes keep that layout.
+
         Appending with different columns fails unless ``merge_schema``, which widens the table
         schema by the new columns (existing rows read them as NULL).
         """
         latest = self.latest()
         if mode == "overwrite" or latest is None:
-            segment, rows = self._write_segment(df)
-            return self._commit(latest, operation, rows, [segment], df.schema, {"mode": mode, **(parameters or {})})
+            layout = {"column": partition_by} if partition_by else {}
+            if bucket_by:
+                layout = {"keys": list(bucket_by), "buckets": buckets or max(1, -(-df.count() // ROWS_PER_FILE))}
+            segments, rows = self._write_data(df, layout)
+            return self._commit(latest, operation, rows, segments, df.schema, {"mode": mode, **(parameters or {})}, layout)
         if mode != "append":
             raise ValueError("mode must be 'overwrite' or 'append'")
         current = T.StructType.fromJson(json.loads(latest.schema))
@@ -278,9 +338,23 @@ class VersionedTable:
         schema = T.StructType(list(current.fields) + [T.StructField(f.name, f.dataType, True) for f in extra])
         aligned = df.select(*[F.col(n) if n in df.columns else F.lit(None).cast(current[n].dataType).alias(n)
                               for n in names], *[F.col(f.name) for f in extra])
-        segment, rows = self._write_segment(aligned)
-        return self._commit(latest, operation, latest.num_rows + rows,
-                            latest.segments + [segment], schema, {"mode": "append", **(parameters or {})})
+        segments, rows = self._write_data(aligned, latest.layout)
+        return self._commit(latest, operation, latest.num_rows + rows, latest.segments + segments, schema,
+                            {"mode": "append", **(parameters or {})}, latest.layout)
+
+    def replace_parts(self, df: DataFrame, values: Sequence, operation: str = "REPLACE",
+                      parameters: Mapping | None = None) -> Commit:
+        """Commit ``df`` as the whole content of the parts ``values``; all other parts keep their files.
+
+        ``df`` holds rows of these parts alone; a part without rows disappears.
+        """
+        base = self._resolve()
+        if "column" not in base.layout:
+            raise VersionedTableError("the table is not laid out by a column")
+        names = [(_NO_VALUE if v is None else str(v),) for v in values]
+        touched, others = self._touched(base, self.spark.createDataFrame(names, "part string"))
+        aligned = df.select(*T.StructType.fromJson(json.loads(base.schema)).fieldNames())
+        return self._commit_parts(base, touched, others, aligned, operation, parameters or {})
 
     def upsert(self, source: DataFrame, merge_keys: Sequence[str], update_columns: Sequence[str] | None = None,
                insert_all: bool = True, parameters: Mapping | None = None) -> Commit:
@@ -299,7 +373,11 @@ class VersionedTable:
         if repeated.take(1):
             raise VersionedTableError("the merge source holds a key more than once")
         base = self._resolve()
-        target = self._read_commit(base)
+        schema = T.StructType.fromJson(json.loads(base.schema))
+        by_key = set(base.layout.get("keys", [base.layout.get("column")])) <= set(keys)
+        typed = source.select(*[F.col(k).cast(schema[k].dataType) for k in keys])
+        touched, others = self._touched(base, typed.select(_part(base.layout))) if base.layout and by_key else (base, [])
+        target = self._read_commit(touched)
         tcols = target.columns
         updates = list(update_columns) if update_columns is not None else [c for c in source.columns if c not in keys]
         t = target.select(*[F.col(c).alias(f"__t_{c}") for c in tcols], F.lit(True).alias("__t_present"))
@@ -320,22 +398,25 @@ class VersionedTable:
                 value = F.when(F.col("__t_present").isNotNull(), tc).otherwise(sc)
             out.append(value.cast(target.schema[c].dataType).alias(c))
         merged = joined.select(*out)
-        segment, rows = self._write_segment(merged)
         params = {"merge_keys": keys, "update_columns": updates, "insert_all": insert_all, **(parameters or {})}
-        return self._commit(base, "MERGE", rows, [segment], target.schema, params)
+        return self._commit_parts(base, touched, others, merged, "MERGE", params)
 
     def delete_where(self, condition: str | Column) -> Commit:
         """Delete rows where ``condition`` is TRUE; rows where it is FALSE or NULL stay."""
         cond = F.expr(condition) if isinstance(condition, str) else condition
         base = self._resolve()
-        current = self._read_commit(base)
+        touched, others = base, []
+        if base.layout:
+            touched, others = self._touched(base, self._read_commit(base).where(cond).select(_part(base.layout)))
+        current = self._read_commit(touched)
         observation = Observation(f"delete_{uuid.uuid4().hex[:8]}")
         flagged = current.observe(observation, F.count_if(F.coalesce(cond, F.lit(False))).alias("deleted"))
         kept = flagged.filter(~F.coalesce(cond, F.lit(False)))
-        segment, rows = self._write_segment(kept)
-        deleted = int(observation.get["deleted"])
+        segments, _ = self._write_data(kept, base.layout) if touched.segments else ([], 0)
+        deleted = int(observation.get["deleted"]) if touched.segments else 0
         text = condition if isinstance(condition, str) else str(condition)
-        return self._commit(base, "DELETE", rows, [segment], current.schema, {"condition": text, "num_deleted": deleted})
+        return self._commit(base, "DELETE", base.num_rows - deleted, others + segments, current.schema,
+                            {"condition": text, "num_deleted": deleted}, base.layout)
 
     def restore(self, version: int | None = None, timestamp: dt.datetime | None = None) -> Commit:
         """Commit a new version whose content is an earlier version's (no data is copied)."""
@@ -346,7 +427,7 @@ class VersionedTable:
             raise VersionedTableError(f"data of version {source.version} was removed by vacuum")
         schema = T.StructType.fromJson(json.loads(source.schema))
         return self._commit(base, "RESTORE", source.num_rows, list(source.segments), schema,
-                            {"restored_version": source.version})
+                            {"restored_version": source.version}, source.layout)
 
     def vacuum(self, retention_hours: float = DEFAULT_RETENTION_HOURS, allow_short_retention: bool = False,
                now: dt.datetime | None = None) -> DataFrame:
@@ -404,9 +485,9 @@ class VersionedTable:
             laid = part.repartition(files)
         if untouched is not None:
             laid = laid.unionByName(untouched)
-        segment, rows = self._write_segment(laid)
+        segments, rows = self._write_data(laid, latest.layout)
         params = {"target_files": files, "z_order_by": list(z_order_by or []), "where": where}
-        return self._commit(latest, "OPTIMIZE", rows, [segment], current.schema, params)
+        return self._commit(latest, "OPTIMIZE", rows, segments, current.schema, params, latest.layout)
 
     @staticmethod
     def _bounds(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:

@@ -40,12 +40,14 @@ def history_events(events: DataFrame) -> DataFrame:
 
 def unified_clickstream(events: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per event_id over history and live: the latest event_time (NULL lowest), ties to
-    live, then to the earliest log position (topic, partition, offset)."""
+    live, then to the earliest log position (topic, partition, offset), and within history to the greater
+    user_id, event_type and event_value."""
     both = history_events(events).unionByName(live_events(messages)).filter(F.col("event_id").isNotNull())
     chosen = keep_top(both, ["event_id"], [
         F.col("event_time").desc_nulls_last(),
         (F.col("source") == F.lit("live")).desc(),
         F.col("__topic").asc_nulls_last(), F.col("__partition").asc_nulls_last(), F.col("__offset").asc_nulls_last(),
+        F.col("user_id").desc_nulls_last(), F.col("event_type").desc_nulls_last(), F.col("event_value").desc_nulls_last(),
     ])
     return chosen.select(*CLICKSTREAM_COLUMNS)
 

@@ -61,7 +61,7 @@ def profile_table_with_history(spark: SparkSession, root: str, path: str) -> Ver
     """Version 0 = profiles, 1 = merge of the latest changes (tier, updated_at), 2 = delete of
     inactive low-value users."""
     table = VersionedTable(spark, path)
-    table.write(read_table(spark, root, "user_profiles"))
+    table.write(read_table(spark, root, "user_profiles"), bucket_by=["user_id"])
     table.upsert(latest_profile_changes(read_table(spark, root, "profile_updates")), ["user_id"],
                  update_columns=["tier", "updated_at"])
     table.delete_where(INACTIVE_LOW_VALUE)
@@ -72,7 +72,7 @@ def profile_table_with_history(spark: SparkSession, root: str, path: str) -> Ver
 
 def _profile_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
     table = VersionedTable(spark, work_dir(spark, name) + "/user_profiles")
-    table.write(read_table(spark, root, "user_profiles"))
+    table.write(read_table(spark, root, "user_profiles"), bucket_by=["user_id"])
     return table
 
 
@@ -150,7 +150,7 @@ def table_zorder_job(spark: SparkSession, root: str) -> DataFrame:
 def profile_batches_merge_job(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "profiles_daily")
     table = VersionedTable(spark, f"{base}/user_profiles")
-    table.write(read_table(spark, root, "user_profiles"))
+    table.write(read_table(spark, root, "user_profiles"), bucket_by=["user_id"])
     merge_profile_batches(spark, table, read_table(spark, root, "profile_updates"), f"{base}/quarantine")
     return table.read()
 

@@ -72,7 +72,7 @@ def stream_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     takes it in, so every micro-batch holds exactly one batch_id, in batch order."""
     base = work_dir(spark, "profile_stream")
     table = VersionedTable(spark, f"{base}/user_profiles")
-    table.write(read_table(spark, root, "user_profiles"))
+    table.write(read_table(spark, root, "user_profiles"), bucket_by=["user_id"])
     changes = read_table(spark, root, "profile_updates")
     for batch_id in order_values(changes, "batch_id"):
         stage_batch(changes, f"{base}/feed", "batch_id", batch_id)
