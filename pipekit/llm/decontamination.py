@@ -15,11 +15,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.llm.words import mix, shingles, word_hasher, words_of
-from pipekit.session import read_table
+from pipekit.session import checkpointed, read_table
 
 CONTAINMENT = 0.8
 HASHES = 48
@@ -119,13 +119,14 @@ def _match_batches(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return match
 
 
-def _keep_batches(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contains_none(index) -> Callable[[Column], Column]:
+    """Condition that a text contains no item of ``index``; only the texts are sent to Python."""
+    def free(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = word_hasher()
-        for batch in batches:
-            own = (shingles(hashes(words_of(text.as_py()))) for text in batch.column("text"))
-            yield batch.filter(pa.array([not len(s) or not index.value.matches(s) for s in own], pa.bool_()))
-    return keep
+        for column in texts:
+            own = (shingles(hashes(words_of(text.as_py()))) for text in column)
+            yield pa.array([not len(s) or not index.value.matches(s) for s in own], pa.bool_())
+    return F.arrow_udf(free, "boolean")
 
 
 def _item_indexes(benchmark: DataFrame) -> Iterator:
@@ -153,9 +154,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (text and any other columns) that contain no benchmark item."""
-    for index in _item_indexes(benchmark):
-        docs = docs.mapInArrow(_keep_batches(index), docs.schema)
+    """The rows of ``docs`` (text and any other columns) that contain no benchmark item.
+
+    Null and empty texts contain none and stay. Where the items take several slices, the rows left by one are written
+    before the next is loaded, so that a task never holds more than one.
+    """
+    for number, index in enumerate(_item_indexes(benchmark)):
+        docs = (checkpointed(docs) if number else docs).where(_contains_none(index)(F.col("text")))
     return docs
 
 

@@ -153,10 +153,12 @@ def mixed_copies(docs: DataFrame) -> DataFrame:
     chance = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit("copy")), F.lit(1_000_000)) / 1_000_000
     copies = (mix_documents(docs).withColumn("share", share)
               .select(F.col("doc_id").alias("mixed_id"), F.col("text_hash").alias("mixed_hash"),
-                      (F.floor("share") + (chance < F.col("share") - F.floor("share")).cast("int")).alias("_copies"))
-              .groupBy("mixed_id", "mixed_hash").agg(F.max("_copies").cast("int").alias("_copies")).where("_copies > 0"))
-    same = docs.doc_id.eqNullSafe(copies.mixed_id) & (F.xxhash64(docs.text) == copies.mixed_hash)
-    return (docs.join(copies, same).withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns))
+                      (F.floor("share") + (chance < F.col("share") - F.floor("share")).cast("int")).alias("copies"))
+              .groupBy("mixed_id", "mixed_hash").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0"))
+    # rows travel as one column, so no name of theirs can clash
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    same = rows.doc_id.eqNullSafe(copies.mixed_id) & (rows.text_hash == copies.mixed_hash)
+    return rows.join(copies, same).withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
 
 
 def mixing_job(spark: SparkSession, tables: str) -> DataFrame:

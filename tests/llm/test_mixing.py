@@ -95,12 +95,13 @@ def test_each_pass_takes_every_block_once(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    docs = documents(spark, [*ODD_TEXTS, prose(1, 500), prose(1, 500)], size=1, copies=2, copy=3, part=4, block=5)
+    docs = documents(spark, [*ODD_TEXTS, prose(1, 500), prose(1, 500)], size=1, copies=2, copy=3, part=4, block=5, _copy=6, _copies=7,
+                     mixed_id=8, mixed_hash=9, row=10, text_hash=11)
     rows = mx.mix_documents(docs.unionByName(docs.limit(3))).collect()
     assert len(rows) == len(ODD_TEXTS) + 5
     copies = mx.mixed_copies(docs)
     assert copies.columns == docs.columns
     rows = copies.collect()
-    assert {(r["size"], r["copies"], r["copy"]) for r in rows} == {(1, 2, 3)}
+    assert {tuple(r)[3:] for r in rows} == {tuple(range(1, 12))}
     assert {0, 1, 2, 3} <= {r.doc_id for r in rows}, "texts without words stay"
     assert mx.mix_documents(docs.where("false")).count() == mx.mixed_copies(docs.where("false")).count() == 0
