@@ -1,8 +1,6 @@
 import hashlib
 import re
 
-from pyspark.sql import functions as F
-
 from pipekit.llm.infilling import Cutting, infilling_job, rearrange_for_infilling, restore_texts
 from pipekit.session import read_table
 from tests.llm.support import ODD_TEXTS, documents, prose
