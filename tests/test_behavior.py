@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pipekit.operators.versioned import VersionedTable, VersionedTableError
 from pipekit.plans.behavior import daily_behavior, fold_live_events, user_behavior_daily_job
 from pipekit.plans.clickstream import unified_clickstream
-from pipekit.session import read_table
 from pipekit.sources.messages import MESSAGE_SCHEMA
 from tests.support import assert_same_rows, duckdb_rows, spark_rows, sql_text
 
