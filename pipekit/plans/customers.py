@@ -1,4 +1,5 @@
-"""Customer data sets: profiles as they were at any time, accounts of one person, and an export without personal data."""
+"""Customer data sets: profiles as they were at any time, accounts of one person, vectors of similar users, and an export
+without personal data."""
 
 from __future__ import annotations
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pipekit.operators.dedup import keep_top
 from pipekit.operators.graph import connected_components
 from pipekit.operators.joins import broadcast_if_small
+from pipekit.operators.low_rank import embed_rows
 from pipekit.plans.storage import csv_export_parse
 from pipekit.session import checkpointed, read_table, work_dir
 from pipekit.sources.files import write_parquet
@@ -106,6 +108,17 @@ def export_anonymised_users(profiles: DataFrame, countries: DataFrame, path: str
     return withheld
 
 
+def page_embeddings(events: DataFrame) -> DataFrame:
+    """A vector of 8 numbers per user, such that users who spend their events on the same pages have similar vectors.
+
+    The dot product of two vectors stands for that of the users' shares of events per page. Events without user or page
+    are left out.
+    """
+    cells = (events.select(F.col("user_id").alias("row"), F.col("properties")["page"].alias("column")).dropna()
+             .groupBy("row", "column").agg(F.count("*").alias("n")))
+    return embed_rows(cells).withColumnRenamed("row", "user_id")
+
+
 # ---------------------------------------------------------------- entry points over a table folder
 
 def profile_history_job(spark: SparkSession, root: str) -> DataFrame:
@@ -125,3 +138,9 @@ def anonymised_user_export_job(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "anonymised_users")
     export_anonymised_users(read_table(spark, root, "user_profiles"), read_table(spark, root, "countries"), path)
     return spark.read.parquet(path)
+
+
+def customer_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
+    path = work_dir(spark, "customer_embeddings")
+    write_parquet(page_embeddings(read_table(spark, root, "user_events")), path)
+    return spark.read.parquet(path)

@@ -48,3 +48,9 @@ def stage_batch(df: DataFrame, path: str, order_column: str, value) -> str:
     folder = f"{path}/{order_column}-{value}"
     rows.write.mode("errorifexists").parquet(folder)
     return folder
+
+
+def read_batches(spark: SparkSession, schema: str, path: str, batch_ids: list[int]) -> DataFrame:
+    """What the given micro-batches wrote to their folders ``<path>/batch_id=<n>``."""
+    folders = [f"{path}/batch_id={b}" for b in batch_ids]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
