@@ -1,9 +1,9 @@
 """Data-quality checks, compiled into as few Spark jobs as possible.
 
-Each check is an aggregate expression. A report over one table evaluates all of its checks in a
-single aggregate over a single scan; only a referential rule needs a second, narrow pass, which
-first reduces the table to one row per key (map-side combined) and then anti-joins the reference,
-so a hot key never travels as a large group.
+Each check is an aggregate expression. A report over one table evaluates its checks in a single
+aggregate over a single scan; only repeated keys and referential rules need narrow passes of their
+own over the key, which reduce the table to one row per key first (map-side combined), so a hot key
+never travels as a large group.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -246,10 +247,11 @@ def quality_report(df: DataFrame, config: Mapping, references: Mapping[str, Data
     reaches ``score_threshold`` (default 0.95). Referential rules (``referential``: list of
     {column, reference, reference_column}) look their reference table up in ``references``.
     """
-    parts = []
     metrics = report_metrics(df, config)
-    if metrics:
-        parts.append(_rows_of(metrics, df))
+    # Distinct keys are counted in a scan of their own: it reads and shuffles the key alone, and the other checks shuffle
+    # one row of counts per task instead of one per key.
+    groups = [[m for m in metrics if (m.check == "duplicates") == by_key] for by_key in (False, True)]
+    parts = [_rows_of(group, df) for group in groups if group]
     for rule in config.get("referential", []):
         ref = (references or {})[rule["reference"]]
         orphans = orphan_key_counts(df, ref, rule["column"], rule.get("reference_column"))
@@ -271,17 +273,13 @@ def quality_report(df: DataFrame, config: Mapping, references: Mapping[str, Data
 
 
 def gate_rules(df: DataFrame, not_null: Sequence[str] = (), unique: Sequence[str] = ()) -> DataFrame:
-    """Fail-fast rules in one aggregate: ``not_null_<col>`` and ``unique_<cols>`` with violation counts."""
-    structs = []
-    for c in not_null:
-        n = null_count(c)
-        structs.append(F.struct(F.lit(f"not_null_{c}").alias("rule"), n.alias("violations"), (n == 0).alias("passed")))
-    if unique:
-        keys = [unique] if isinstance(unique, str) else list(unique)
-        n = distinct_key_duplicates(keys)
-        structs.append(F.struct(F.lit("unique_" + "_".join(keys)).alias("rule"), n.alias("violations"),
-                                (n == 0).alias("passed")))
-    return df.agg(F.array(*structs).alias("__m")).select(F.inline("__m"))
+    """Fail-fast rules: ``not_null_<col>`` in one aggregate and ``unique_<cols>`` in another that reads the key alone."""
+    keys = [unique] if isinstance(unique, str) else list(unique)
+    counted = [[(f"not_null_{c}", null_count(c)) for c in not_null],
+               [("unique_" + "_".join(keys), distinct_key_duplicates(keys))] if keys else []]
+    parts = [df.agg(F.array(*(F.struct(F.lit(rule).alias("rule"), n.alias("violations"), (n == 0).alias("passed"))
+                              for rule, n in rules)).alias("__m")).select(F.inline("__m")) for rules in counted if rules]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def enforce_gate(rules: DataFrame, rule_column: str = "rule") -> None:

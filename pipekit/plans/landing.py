@@ -93,7 +93,7 @@ def path_bytes(spark: SparkSession, path: str) -> int:
 
 def landing_run_metrics(spark: SparkSession, records: DataFrame, run: LandingRun) -> DataFrame:
     """One row describing a landing run: rows read, landed, quarantined, null cells among the
-    required fields, duplicate landed ids, bytes written and duration. One scan of the input."""
+    required fields, duplicate landed ids, bytes written and duration. Distinct ids are counted in a scan of their own."""
     landed_flag = first_missing_field().isNull()
     null_cells = sum((F.col(c).isNull().cast("bigint") for c in REQUIRED_FIELDS), F.lit(0).cast("bigint"))
     stats = records.agg(
@@ -101,10 +101,11 @@ def landing_run_metrics(spark: SparkSession, records: DataFrame, run: LandingRun
         F.count_if(landed_flag).alias("records_landed"),
         F.count_if(~landed_flag).alias("records_quarantined"),
         F.sum(null_cells).cast("bigint").alias("null_violations"),
-        (F.count_if(landed_flag) - F.count_distinct(F.when(landed_flag, F.col("id")))).alias("duplicate_ids"),
     )
+    distinct_ids = records.where(landed_flag).agg(F.count_distinct("id"))
     bytes_written = path_bytes(spark, run.landed_path) + path_bytes(spark, run.quarantine_path)
     return stats.withColumns({
+        "duplicate_ids": F.col("records_landed") - distinct_ids.scalar(),
         "bytes_written": F.lit(bytes_written).cast("bigint"),
         "duration_ms": F.lit(run.duration_ms).cast("bigint"),
     })

@@ -95,13 +95,14 @@ def list_partitions(spark: SparkSession, path: str, partition_columns: Sequence[
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, delimiter: str = ",",
-             schema: T.StructType | None = None, infer_schema: bool = False,
+             schema: T.StructType | None = None, infer_schema: bool = False, multiline: bool = False,
              options: Mapping[str, str] | None = None) -> DataFrame:
     """Read CSV with header, delimiter and a declared schema (or inference); ``options`` override.
 
+    ``multiline`` reads quoted text that holds line breaks; each file is then read by one task, so write many files.
     Malformed rows are kept (PERMISSIVE); add ``_corrupt_record`` to the schema to see them.
     """
-    reader = (spark.read.option("header", header).option("sep", delimiter)
+    reader = (spark.read.option("header", header).option("sep", delimiter).option("multiLine", multiline)
               .option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
