@@ -21,6 +21,7 @@ from pipekit.streaming.windows import (WINDOW_COLUMNS, read_closed_windows, read
 
 LIVE_TOPICS = ("clickstream.events", "clickstream.retry")
 CLEAN_TOPIC = "clickstream.clean"
+FILES_PER_TRIGGER = 8
 
 
 def window_counts_batch_job(spark: SparkSession, root: str) -> DataFrame:
@@ -51,10 +52,11 @@ def message_log_stream_job(spark: SparkSession, root: str, topics=LIVE_TOPICS,
     base = work_dir(spark, "message_log_stream")
     log = read_table(spark, root, "topic_messages")
     limit = message_log_limit(log.count())
-    write_log_segments(log, f"{base}/log", limit)
+    files = min(limit, FILES_PER_TRIGGER)  # each file of a trigger is read by its own task
+    write_log_segments(log, f"{base}/log", limit // files)
     sink, checkpoint = f"{base}/consumed", f"{base}/checkpoint"
-    consume_message_log(spark, f"{base}/log", sink, checkpoint, topics, 1, stop_after_batches=first_run_batches)
-    consume_message_log(spark, f"{base}/log", sink, checkpoint, topics, 1)
+    consume_message_log(spark, f"{base}/log", sink, checkpoint, topics, files, stop_after_batches=first_run_batches)
+    consume_message_log(spark, f"{base}/log", sink, checkpoint, topics, files)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(sink)
 
 

@@ -4,10 +4,10 @@ positions, live windowed counts, publishing event rows, and removal of redeliver
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pipekit.operators.dedup import keep_top
 from pipekit.sources.messages import MESSAGE_SCHEMA, encode_messages, parse_json_value
@@ -31,30 +31,24 @@ def consume_message_log(spark: SparkSession, segments_path: str, sink_path: str,
     """Consume the log into a Parquet sink, at most ``max_files_per_trigger`` segments per trigger.
 
     With ``stop_after_batches`` the query stops once that many micro-batches have committed (as
-    an operator would stop a job); otherwise it consumes everything available and ends. A new
-    run on the same checkpoint continues after the last committed segment. Returns the number
-    of micro-batches run.
+    an operator would stop a job), else when everything available is consumed. A new run on the same
+    checkpoint continues after the last committed micro-batch. Returns the number of micro-batches
+    committed since the checkpoint began.
     """
     stream = (spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", int(max_files_per_trigger))
               .parquet(segments_path).filter(F.col("topic").isin(list(topics))))
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
-    if stop_after_batches is None:
-        query = writer.trigger(availableNow=True).start(sink_path)
-        query.awaitTermination()
-    else:
-        query = writer.trigger(processingTime="0 seconds").start(sink_path)
-        deadline = time.monotonic() + 600
-        while time.monotonic() < deadline:
-            progress = query.lastProgress
-            if progress and progress.get("batchId", -1) + 1 >= stop_after_batches:
-                break
-            if not query.isActive:
-                break
-            time.sleep(0.2)
-        query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return len(query.recentProgress)
+    query = (stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
+             .trigger(availableNow=True).start(sink_path))
+    committed = 0
+    while not query.awaitTermination(0.2):  # raises the error of a failed query
+        committed = _committed(query, committed)
+        if stop_after_batches is not None and committed >= stop_after_batches:
+            query.stop()
+    return _committed(query, committed)
+
+
+def _committed(query: StreamingQuery, known: int) -> int:
+    return max([known] + [progress["batchId"] + 1 for progress in query.recentProgress])
 
 
 def live_event_windows(messages: DataFrame, watermark: str = "2 minutes", window: str = "1 minute") -> DataFrame:

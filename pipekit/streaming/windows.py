@@ -7,12 +7,15 @@ sink receives every changed window on every trigger.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+log = logging.getLogger(__name__)
+
 WINDOW_COLUMNS = ["window_start", "window_end", "event_type", "event_count", "avg_value"]
 
 
@@ -58,12 +61,11 @@ class WindowRun:
     queries: list
 
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    total = 0
+def note_late_rows(query: StreamingQuery, by_batch: dict[int, int]) -> None:
+    """Add the late rows of every micro-batch that ``query`` still remembers (the last 100) to ``by_batch``."""
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+        late = sum(int(op["numRowsDroppedByWatermark"]) for op in progress["stateOperators"])
+        by_batch[progress["batchId"]] = max(late, by_batch.get(progress["batchId"], 0))
 
 
 def run_event_windows(stream: DataFrame, closed_path: str, updates_path: str, checkpoint_path: str,
@@ -77,13 +79,17 @@ def run_event_windows(stream: DataFrame, closed_path: str, updates_path: str, ch
               .option("checkpointLocation", f"{checkpoint_path}/closed").trigger(**trigger).start(closed_path))
     updates = (counts.writeStream.outputMode("update").foreachBatch(write_latest_per_window(updates_path))
                .option("checkpointLocation", f"{checkpoint_path}/updates").trigger(**trigger).start())
+    late_rows: dict[int, int] = {}
     try:
-        while any([not q.awaitTermination(1) for q in (closed, updates)]):  # raises the error of either
-            pass
+        while any([not q.awaitTermination(0.5) for q in (closed, updates)]):  # raises the error of either
+            note_late_rows(closed, late_rows)
+        note_late_rows(closed, late_rows)
     finally:
         for q in (closed, updates):
             q.stop()
-    return WindowRun(closed_path, updates_path, dropped_as_late(closed), [closed, updates])
+    late = sum(late_rows.values())
+    log.log(logging.WARNING if late else logging.INFO, "%d rows dropped as late on the way to %s", late, closed_path)
+    return WindowRun(closed_path, updates_path, late, [closed, updates])
 
 
 def read_closed_windows(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pipekit.sources.messages import MESSAGE_SCHEMA
 from pipekit.streaming.message_log import consume_message_log, event_messages, first_deliveries, write_log_segments
 from pipekit.streaming.profiles import merge_micro_batches
 from pipekit.streaming.sources import stream_parquet
-from pipekit.streaming.windows import run_event_windows, windowed_counts
+from pipekit.streaming.windows import read_latest_per_window, run_event_windows, windowed_counts
 
 EVENTS = "event_id string, event_type string, event_value int, timestamp timestamp"
 T0 = dt.datetime(2026, 11, 5, 10, 0, tzinfo=dt.timezone.utc)
@@ -56,8 +56,6 @@ def test_update_sink_holds_every_window(spark, tmp_path):
     schema = spark.createDataFrame([], EVENTS).schema
     run = run_event_windows(stream_parquet(spark, src, schema), str(tmp_path / "c"), str(tmp_path / "u"),
                             str(tmp_path / "cp"))
-    from pipekit.streaming.windows import read_latest_per_window
-
     got = {(r["window_start"], r["event_type"]): (r["event_count"], r["avg_value"])
            for r in read_latest_per_window(spark, run.updates_path).collect()}
     batch = {(r["window_start"], r["event_type"]): (r["event_count"], r["avg_value"])
@@ -65,6 +63,23 @@ def test_update_sink_holds_every_window(spark, tmp_path):
     assert got == batch and len(got) == 2
 
 
+def test_late_rows_are_counted_over_more_triggers_than_a_query_remembers(spark, tmp_path, caplog):
+    src, before = str(tmp_path / "in"), spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    schema = spark.createDataFrame([], EVENTS).schema
+    # every other file holds a row far behind the ones before
+    for k in range(12):
+        add_file(spark, src, [(f"e{k}", "click", 1, at(60 * k if k % 2 == 0 else 0))])
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "8")
+    try:
+        run = run_event_windows(stream_parquet(spark, src, schema, max_files_per_trigger=1), str(tmp_path / "c"),
+                                str(tmp_path / "u"), str(tmp_path / "cp"))
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", before)
+    counted = read_latest_per_window(spark, run.updates_path).groupBy().sum("event_count").first()[0]
+    late = run.rows_dropped_as_late
+    assert late > 2 and counted + late == 12 and f"{late} rows dropped as late" in caplog.text
+
+
 def message_log(spark, n):
     ts = dt.datetime(2026, 11, 5, tzinfo=dt.timezone.utc)
     rows = [(f"u{i % 3}".encode(), json.dumps({"event_id": f"e{i}"}).encode(), "clickstream.events", i % 2, i // 2,
