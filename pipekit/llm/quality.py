@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +29,40 @@ KEEP_FROM = 0.5
 LOW, NO_OPINION, GOOD = 0, 1, 2
 
 _RUNS = re.compile(r"(.)\1+")
-_SHAPES = ((re.compile(r"[^\W\d_]"), lambda m: "A" if m[0].isupper() else "a"), (re.compile(r"\d"), "0"))
+_LETTER, _DIGIT = re.compile(r"[^\W\d_]"), re.compile(r"\d")
+
+
+class _Characters(dict):
+    """What ``of`` makes of each character, for ``str.translate``; computed on first sight."""
+
+    def __init__(self, of: Callable[[str], str]):
+        super().__init__()
+        self._of = of
+
+    def __missing__(self, code: int) -> str:
+        self[code] = made = self._of(chr(code))
+        return made
+
+
+_KINDS = _Characters(lambda c: str(4 * c.isalnum() + 2 * c.isalpha() + c.isupper()))
+_SHAPES = _Characters(lambda c: ("A" if c.isupper() else "a") if _LETTER.match(c) else "0" if _DIGIT.match(c) else c)
+
+
+@lru_cache(maxsize=50_000)
+def _kind_counts(kinds: str) -> tuple[int, int, int, int, bool]:
+    """The first five traits of a token, by the kinds of its characters."""
+    letters = sum(map(kinds.count, "2367"))
+    return len(kinds), sum(map(kinds.count, "0123")), letters, sum(map(kinds.count, "1357")), not letters
 
 
 def token_traits(tokens: list[str]) -> np.ndarray:
     """For each token: characters, symbols, letters, capitals, 1 without letters, 1 at a sentence's end or comma, number."""
-    out = np.zeros((len(tokens), 7))
-    for row, token in zip(out, tokens):
-        letters = sum(map(str.isalpha, token))
-        row[:] = (len(token), sum(not c.isalnum() for c in token), letters, sum(map(str.isupper, token)), not letters,
-                  letters and token[-1] in ".,;:?!" and token[-2:-1].isalnum(),
-                  zlib.crc32(token.encode("utf-8", "surrogatepass")))
-    return out
+    rows = []
+    for token in tokens:
+        counts = _kind_counts(token.translate(_KINDS))
+        rows.append((*counts, not counts[4] and token[-1] in ".,;:?!" and token[-2:-1].isalnum(),
+                     zlib.crc32(token.encode("utf-8", "surrogatepass"))))
+    return np.array(rows, dtype=float).reshape(-1, 7)
 
 
 def repeated_share(tokens: np.ndarray) -> float:
@@ -91,16 +114,19 @@ def posterior(patterns: np.ndarray, chances: np.ndarray, share: float) -> np.nda
     return 1 / (1 + np.exp(-np.clip(odds, -60, 60)))
 
 
+def _weight_number(feature: str) -> int:
+    return zlib.crc32(feature.encode("utf-8", "surrogatepass")) % (WEIGHTS - 2)
+
+
+@lru_cache(maxsize=50_000)
+def _shape_number(shape: str) -> int:
+    return _weight_number("shape " + _RUNS.sub(r"\1", shape))
+
+
 def _feature_ids(tokens: list[str]) -> np.ndarray:
     """Weight numbers of each token and of its shape (letters, digits and symbols without repeats)."""
-    out = np.empty((len(tokens), 2), dtype=np.int64)
-    for row, token in zip(out, tokens):
-        shape = token
-        for pattern, by in _SHAPES:
-            shape = pattern.sub(by, shape)
-        row[:] = [zlib.crc32(f.encode("utf-8", "surrogatepass")) % (WEIGHTS - 2)
-                  for f in (token.lower(), "shape " + _RUNS.sub(r"\1", shape))]
-    return out
+    return np.array([(_weight_number(token.lower()), _shape_number(token.translate(_SHAPES))) for token in tokens],
+                    dtype=np.int64).reshape(-1, 2)
 
 
 def fit_scorer(texts: list[str], good: np.ndarray) -> np.ndarray:
@@ -139,15 +165,16 @@ def _vote_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _score_batches(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, chances, share = shared.value
-        traits = WordTable(token_traits, capacity=500_000)
-        values = WordTable(lambda tokens: weights[_feature_ids(tokens)].sum(axis=1), capacity=500_000)
+        # one table, so that every word of a text is looked up once
+        table = WordTable(lambda tokens: np.column_stack([token_traits(tokens), weights[_feature_ids(tokens)].sum(axis=1)]),
+                          capacity=500_000)
         for batch in batches:
             found, scores = [], []
             for text in batch.column("text"):
                 tokens = (text.as_py() or "").split()
-                own = traits(tokens)
-                found.append(votes(own))
-                scores.append(values(tokens).mean() + weights[-2] * repeated_share(own[:, 6]) if tokens else -60.0)
+                own = table(tokens)
+                found.append(votes(own[:, :7]))
+                scores.append(own[:, 7].mean() + weights[-2] * repeated_share(own[:, 6]) if tokens else -60.0)
             by_rules = posterior(np.array(found, dtype=int).reshape(-1, len(RULES)), chances, share)
             by_words = 1 / (1 + np.exp(-np.clip(np.array(scores, dtype=float) + weights[-1], -60, 60)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(by_rules), pa.array(by_words)],

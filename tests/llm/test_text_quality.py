@@ -1,4 +1,7 @@
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pipekit.llm import quality as ql
@@ -36,6 +39,31 @@ def test_odd_texts_and_empty_table(spark):
     assert ql.score_quality(docs.where("false")).count() == 0
 
 
+def test_each_text_is_looked_up_once_for_votes_and_score(monkeypatch):
+    looked_up = []
+
+    class Counted(ql.WordTable):
+        def __call__(self, words):
+            looked_up.append(len(words))
+            return super().__call__(words)
+
+    monkeypatch.setattr(ql, "WordTable", Counted)
+    chances, share = ql.fit_rules(np.full((1, len(ql.RULES)), ql.GOOD), np.ones(1))
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": [prose(1, 30), prose(2, 40)]})
+    scored = list(ql._score_batches(SimpleNamespace(value=(np.zeros(ql.WEIGHTS), chances, share)))(iter([batch])))
+    assert scored[0].column("score").to_pylist() == [0.5, 0.5]
+    assert looked_up == [30, 40]
+
+
+def test_traits_and_shapes_of_characters_outside_ascii():
+    """Roman numerals are capitals but no letters, and a raised two is no decimal digit."""
+    assert ql.token_traits(["Çağ,", "Ⅷ", "x²", "٣", "_a_!"])[:, :6].tolist() == [
+        [4, 1, 3, 1, 0, 1], [1, 0, 0, 1, 1, 0], [2, 0, 1, 0, 0, 0], [1, 0, 0, 0, 1, 0], [4, 3, 1, 0, 0, 0]]
+    shapes = ql._feature_ids(["Çağ", "Abc", "٣٣", "7", "x²", "yz"])[:, 1]
+    assert shapes[0] == shapes[1] and shapes[2] == shapes[3] and shapes[4] == shapes[5]
+    assert len(set(shapes.tolist())) == 3
+
+
 def test_equal_texts_are_sampled_like_others(spark):
     docs = spark.range(6000).selectExpr("id doc_id", "if(id % 2 = 0, 'the same text', concat('own ', id)) text")
     texts = ql.sample_texts(docs, "doc_id", 0.1)
