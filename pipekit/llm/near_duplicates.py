@@ -7,8 +7,9 @@ found within the band a similar pair cannot leave, makes up at least 0.8 of all
 shingles, because one changed word changes five shingles: a copy with every twentieth word changed keeps 0.9 of its
 words, but only 0.6 of its shingles.
 
-Groups of copies may hold a large part of the corpus, so the candidates of a bucket are compared with
-one leader only, and with another one each turn until hardly any of them match. That settles nearly
+Groups of copies may hold a large part of the corpus and meet in nearly all of their buckets. So the first turn takes
+the buckets of one sketch only and compares their members with one leader. Each later turn takes all buckets, but only
+one member of every class that a bucket still holds, until hardly any classes join. That settles nearly
 every true group. Members of a bucket which are then still in different classes are compared with one another
 in blocks inside the tasks, where a bound from their word profiles discards almost all pairs before
 any text is read. Of any two classes the most similar pairs by this bound are aligned first, and the others only while
@@ -23,7 +24,6 @@ from functools import lru_cache
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,11 +177,11 @@ def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _verify(spark: SparkSession, pairs: DataFrame, texts: DataFrame, path: str) -> DataFrame:
-    """The candidate pairs (a, b) that are near copies, written to ``path``."""
+    """The candidate pairs (a, b) that are near copies, written to ``path``. ``texts`` has every text once."""
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    texts.join(broadcast_if_small(wanted), "content").dropDuplicates(["content"]).write.parquet(f"{path}/texts")
+    texts.join(broadcast_if_small(wanted), "content").write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
     (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
      .mapInArrow(_align_batches, "a binary, b binary, similarity double").write.parquet(f"{path}/links"))
@@ -206,66 +206,89 @@ def _similar_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield batch.select(["a", "b"]).filter(pa.array(bound >= SIMILARITY))
 
 
-def _best_of_classes(pairs: list[pd.DataFrame], most: int) -> pd.DataFrame:
-    """The ``most`` pairs with the highest bounds for every two classes."""
-    return pd.concat(pairs).sort_values(["bound", "a", "b"], ascending=False).groupby(["low", "high"], sort=False).head(most)
+def _best_of_classes(pairs: list[np.ndarray], most: int) -> np.ndarray:
+    """The ``most`` pairs with the highest bounds for every two classes; columns are low, high, bound, left and right."""
+    rows = np.concatenate(pairs)
+    rows = rows[np.lexsort((-rows[:, 2], rows[:, 1], rows[:, 0]))]
+    at = np.arange(len(rows))
+    first = np.r_[True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)][:len(rows)]
+    return rows[at - np.maximum.accumulate(np.where(first, at, 0)) < most]
 
 
-def _similar_in_block(most: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+def _similar_in_block(most: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """Pairs of different classes in one pair of blocks that may still be similar by their profiles.
 
     One similar pair makes two classes one, so only the ``most`` promising pairs of any two are returned.
     """
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        first, second = key[1], key[2]
-        rows = rows.assign(label=pd.factorize(rows["class"])[0])
-        left, right = rows[rows.block == first], rows[rows.block == second]
-        sizes, bits, bins = _read_profiles(right.profile)
-        labels, contents = right.label.to_numpy(), right.content.to_numpy()
-        found, held = [pd.DataFrame({"a": [], "b": [], "low": [], "high": [], "bound": []})], 0
-        for size, own_bits, own_bins, own, label in zip(*_read_profiles(left.profile), left.content, left.label):
-            bound = _highest_similarity(size, own_bits, own_bins, sizes, bits, bins)
-            may = np.flatnonzero((bound >= SIMILARITY) & (labels != label))
-            bound = bound[may]
-            others = contents[may]
-            found.append(pd.DataFrame({"a": [min(own, x) for x in others], "b": [max(own, x) for x in others],
-                                       "low": np.minimum(labels[may], label), "high": np.maximum(labels[may], label), "bound": bound}))
-            held += len(may)
-            if held > PAIRS_HELD:
-                found = [_best_of_classes(found, most)]
-                held = 0
-        return _best_of_classes(found, most)[["a", "b"]].drop_duplicates()
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        bucket, first, second = (k.as_py() for k in key)
+        sizes, bits, bins = _read_profiles(rows.column("profile").to_pylist())
+        blocks = rows.column("block").to_numpy()
+        labels = rows.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
+        right = np.flatnonzero(blocks == second)
+        right = right[np.argsort(sizes[right], kind="stable")]
+        ordered, right_labels, right_bits, right_bins = sizes[right], labels[right], bits[right], bins[right]
+        found, held = [np.empty((0, 5))], 0
+        for place, k in enumerate(right if first == second else np.flatnonzero(blocks == first)):
+            # no text is similar to one of less than that share of its words
+            low = place + 1 if first == second else np.searchsorted(ordered, np.floor(sizes[k] * SIMILARITY))
+            part = slice(low, np.searchsorted(ordered, np.ceil(sizes[k] / SIMILARITY), "right"))
+            other = right_labels[part] != labels[k]
+            if not other.any():
+                continue
+            bound = _highest_similarity(sizes[k], bits[k], bins[k], ordered[part], right_bits[part], right_bins[part])
+            may = np.flatnonzero((bound >= SIMILARITY) & other)
+            if len(may):
+                its = right_labels[part][may]
+                found.append(np.column_stack([np.minimum(its, labels[k]), np.maximum(its, labels[k]), bound[may],
+                                              np.full(len(may), k), right[part][may]]))
+                held += len(may)
+                if held > PAIRS_HELD:
+                    found, held = [_best_of_classes(found, most)], 0
+        best = _best_of_classes(found, most)[:, 3:].astype(np.int64)
+        contents = rows.column("content")
+        pairs = [sorted((contents[x].as_py(), contents[y].as_py())) for x, y in best.tolist()]
+        return pa.table({"key": pa.array([bucket] * len(pairs), pa.int64()), "a": pa.array([p[0] for p in pairs], pa.binary()),
+                         "b": pa.array([p[1] for p in pairs], pa.binary())})
     return compare
 
 
-def _unsettled_pairs(members: DataFrame, classes: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
-    """Candidates of buckets whose members still belong to different classes, ``most`` for any two classes of a block."""
+def _unsettled_pairs(members: DataFrame, classes: DataFrame, profiles: DataFrame, most: int) -> DataFrame:
+    """Candidates (key, a, b) of buckets whose members still belong to different classes.
+
+    There are up to ``most`` for any two classes of a block. Of buckets with the same members one is taken.
+    """
     labelled = members.join(classes, "content")
-    mixed = (labelled.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                                         F.count("*").alias("n")).where("low <> high"))
+    mixed = (labelled.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"),
+                                         F.bit_xor(F.xxhash64("content")).alias("one"),
+                                         F.bit_xor(F.xxhash64("content", F.lit(1))).alias("two"))
+             .where("low <> high").groupBy("n", "one", "two").agg(F.min("key").alias("key")))
     parts = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     blocked = (labelled.join(mixed.select("key", parts.alias("parts")), "key")
                .withColumn("block", F.pmod(F.xxhash64("content"), "parts").cast("int"))
                .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
                .select("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
                        "block", "content", "class"))
-    profiles = sketches.select("content", "profile").dropDuplicates(["content"])
     # comparing takes far longer than reading, so the tasks' number must not follow their bytes
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (blocked.join(profiles, "content").repartition(tasks, "key", "first", "second")
-            .groupBy("key", "first", "second").applyInPandas(_similar_in_block(most), "a binary, b binary").distinct())
+            .groupBy("key", "first", "second").applyInArrow(_similar_in_block(most), "key bigint, a binary, b binary"))
 
 
-def _leader_pairs(members: DataFrame, classes: DataFrame, sketches: DataFrame, turn: int) -> DataFrame:
-    """Each bucket's members of other classes than its leader that may be similar to the leader of this turn."""
-    labelled = members.join(classes, "content")
-    leaders = (labelled.groupBy("key")
-               .agg(F.min(F.struct(F.xxhash64("content", F.lit(turn)), "content", "class")).alias("leader"),
-                    F.min("class").alias("low"), F.max("class").alias("high"))
-               .where("low <> high").select("key", "leader.content", "leader.class").toDF("key", "leader", "leading"))
-    pairs = (labelled.join(leaders, "key").where("class <> leading")
-             .select(F.least("leader", "content").alias("a"), F.greatest("leader", "content").alias("b")).distinct())
-    profiles = sketches.select("content", "profile").dropDuplicates(["content"])
+def _leader_pairs(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's leader of this turn and one member of every other class in the bucket."""
+    if turn == 0:
+        members = members.where("sketch = 0")
+    ones = (members.join(classes, "content").groupBy("key", "class")
+            .agg(F.min(F.struct(F.xxhash64("content", F.lit(turn)).alias("draw"), "content")).alias("one")))
+    leaders = (ones.groupBy("key").agg(F.min(F.struct("one", "class")).alias("leader"), F.count("*").alias("n"))
+               .where("n > 1").select("key", F.col("leader.one.content").alias("leader"), F.col("leader.class").alias("leading")))
+    return (ones.join(leaders, "key").where("class <> leading")
+            .select(F.least("leader", "one.content").alias("a"), F.greatest("leader", "one.content").alias("b")).distinct())
+
+
+def _may_be_similar(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may be similar by their profiles."""
     return (pairs.join(profiles.toDF("a", "profile_a"), "a").join(profiles.toDF("b", "profile_b"), "b")
             .mapInArrow(_similar_batches, "a binary, b binary"))
 
@@ -288,7 +311,8 @@ def _text_classes(docs: DataFrame, path: str) -> DataFrame:
         f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
 
-    members = sketches.select(F.explode("keys").alias("key"), "content")
+    members = (sketches.select(F.posexplode("keys").alias("at", "key"), "content")
+               .select("key", (F.col("at") % SKETCHES).alias("sketch"), "content"))
     shared = (members.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"))
               .where("low <> high").select("key"))
     members.join(shared, "key").distinct().write.parquet(f"{path}/members")
@@ -296,24 +320,35 @@ def _text_classes(docs: DataFrame, path: str) -> DataFrame:
     members.select("content", F.col("content").alias("class")).distinct().write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
 
-    tried = []
+    # from here on only texts that share a sketch are read
+    candidates = broadcast_if_small(classes.select("content"))
+    for name, table in (("texts", texts), ("profiles", sketches.select("content", "profile"))):
+        table.join(candidates, "content").dropDuplicates(["content"]).write.parquet(f"{path}/{name}")
+    texts, profiles = spark.read.parquet(f"{path}/texts"), spark.read.parquet(f"{path}/profiles")
+
+    tried, number = [], classes.count()
     for turn in count():
         tried.append(f"{path}/turn-{turn}/pairs")
-        links = _verify(spark, _leader_pairs(members, classes, sketches, turn), texts, f"{path}/turn-{turn}")
-        found, pairs = links.count(), spark.read.parquet(tried[-1]).count()
+        pairs = _may_be_similar(_leader_pairs(members, classes, turn), profiles)
+        links = _verify(spark, pairs, texts, f"{path}/turn-{turn}")
+        found = links.count()
         if found:
             classes = _merge_classes(classes, links, f"{path}/classes-{turn}")
-        if found <= SETTLING_SHARE * pairs:
+        if turn and found <= SETTLING_SHARE * number:
             break
 
     for turn in count():
-        rest = _unsettled_pairs(members, classes, sketches, 4 ** turn).join(spark.read.parquet(*tried), ["a", "b"], "left_anti")
+        _unsettled_pairs(members, classes, profiles, 16 ** turn).write.parquet(f"{path}/unsettled-{turn}")
+        unsettled = spark.read.parquet(f"{path}/unsettled-{turn}")
+        rest = unsettled.select("a", "b").distinct().join(spark.read.parquet(*tried), ["a", "b"], "left_anti")
         links = _verify(spark, rest, texts, f"{path}/rest-{turn}")
         tried.append(f"{path}/rest-{turn}/pairs")
         if spark.read.parquet(tried[-1]).isEmpty():
             return classes
         if not links.isEmpty():
             classes = _merge_classes(classes, links, f"{path}/classes-rest-{turn}")
+        # classes only grow, so a bucket without a promising pair never gets one
+        members = members.join(broadcast_if_small(unsettled.select("key").distinct()), "key")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:

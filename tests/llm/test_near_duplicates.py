@@ -104,6 +104,17 @@ def test_lightly_edited_copies_join_their_original(spark):
     assert found_classes(documents(spark, texts)) == expected == expected_classes(texts)
 
 
+def test_large_group_of_copies_is_compared_through_one_sketch_and_then_by_classes(spark):
+    """However many buckets a group shares, each member meets one leader; later a class sends one member to a bucket."""
+    contents = [bytes([k]) for k in range(50)]
+    members = spark.createDataFrame([(1000 * sketch + 1, sketch, c) for sketch in range(nd.SKETCHES) for c in contents],
+                                    "key long, sketch int, content binary")
+    apart = spark.createDataFrame([(c, c) for c in contents], "content binary, class binary")
+    assert nd._leader_pairs(members, apart, 0).count() == 49
+    two = spark.createDataFrame([(c, contents[k % 2]) for k, c in enumerate(contents)], "content binary, class binary")
+    assert nd._leader_pairs(members, two, 1).count() == 1
+
+
 def test_order_of_passages_matters():
     words = prose(3, 200).split(" ")
     a, b = (hash_words(x) for x in (words, words[100:] + words[:100]))
