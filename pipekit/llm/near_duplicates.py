@@ -384,12 +384,19 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     path = work_dir(docs.sparkSession, "near-duplicates")
     rows = docs.where("text is not null").select("doc_id", _content().alias("content"), F.struct("*").alias("row"))
     classes = _text_classes(docs.select("text"), path)
-    kept = (rows.select("doc_id", "content").join(classes, "content", "left")
-            .groupBy(F.coalesce("class", "content").alias("class")).agg(F.min(F.struct("doc_id", "content")).alias("first"))
-            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.content").alias("content")))
-    one = (rows.join(kept, "content").where(F.col("doc_id").eqNullSafe(F.col("kept_id")))
+    ids = (rows.select("doc_id", "content").join(classes, "content", "left")
+           .select("doc_id", "content", F.coalesce("class", "content").alias("class")))
+    firsts = (ids.groupBy("class").agg(F.min(F.struct("doc_id", "content")).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("class", "first"))
+    (ids.join(firsts, "class")
+     .select("content", F.col("first.doc_id").alias("kept_id"), (F.col("first.content") == F.col("content")).alias("kept"))
+     .distinct().write.parquet(f"{path}/copies"))
+    # texts without copies are by far the most, and stay where they are
+    marked = rows.join(broadcast_if_small(docs.sparkSession.read.parquet(f"{path}/copies")), "content", "left")
+    alone = marked.where("kept is null").select("row.*")
+    one = (marked.where(F.col("kept") & F.col("doc_id").eqNullSafe(F.col("kept_id")))
            .dropDuplicates(["content"]).select("row.*"))
-    return one.unionByName(docs.where("text is null"))
+    return alone.unionByName(one).unionByName(docs.where("text is null"))
 
 
 def near_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -140,6 +140,11 @@ def test_dropping_keeps_rows_columns_and_clashing_names(spark):
     assert sorted((r.doc_id, *tuple(r)[3:]) for r in kept.collect()) == [(k, "c", 7, "d", 8, 9, 1, "k") for k in (0, 2, 3, 4)]
 
 
+def test_dropping_leaves_texts_without_copies_where_they_are(spark):
+    docs = documents(spark, [prose(5000 + k, 40) for k in range(40)] + [prose(5000, 40)])
+    assert [r.doc_id for r in nd.drop_near_duplicates(docs).collect()] == [*range(1, 40), 0]
+
+
 def test_empty_table(spark):
     docs = documents(spark, []).where("false")
     assert nd.near_duplicate_classes(docs).count() == 0
