@@ -7,14 +7,13 @@ found within the band a similar pair cannot leave, makes up at least 0.8 of all
 shingles, because one changed word changes five shingles: a copy with every twentieth word changed keeps 0.9 of its
 words, but only 0.6 of its shingles.
 
-Groups of copies may hold a large part of the corpus and meet in nearly all of their buckets. So the first turn takes
-the buckets of one sketch only and compares their members with one leader. Each later turn takes all buckets, but only
-one member of every class that a bucket still holds, until hardly any classes join. That settles nearly
-every true group. Members of a bucket which are then still in different classes are compared with one another
-in blocks inside the tasks, where a bound from their word profiles discards almost all pairs before
-any text is read. Of any two classes the most similar pairs by this bound are aligned first, and the others only while
-the classes stay apart. No link between texts that share
-a sketch is lost, and no bucket is capped.
+Groups of copies may hold a large part of the corpus and meet in nearly all of their buckets. So every bucket first
+compares its members with one leader only. All buckets draw leaders by the same order of texts, so a group mostly has the
+same leader in all of its buckets, and each member meets few of them. That settles nearly every true group. Members of a
+bucket which are then still in different classes are compared with one another in blocks inside the tasks, where a bound
+from their word profiles discards almost all pairs before any text is read. Of any two classes the most similar pairs by
+this bound are aligned first, and the others only while the classes stay apart; a bucket whose promising pairs have all
+been aligned is not read again. No link between texts that share a sketch is lost, and no bucket is capped.
 """
 
 from __future__ import annotations
@@ -180,7 +179,7 @@ def _verify(spark: SparkSession, pairs: DataFrame, texts: DataFrame, path: str)
     """The candidate pairs (a, b) that are near copies, written to ``path``. ``texts`` has every text once."""
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
     texts.join(broadcast_if_small(wanted), "content").write.parquet(f"{path}/texts")
     texts = spark.read.parquet(f"{path}/texts")
     (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -215,15 +214,25 @@ def _best_of_classes(pairs: list[np.ndarray], most: int) -> np.ndarray:
     return rows[at - np.maximum.accumulate(np.where(first, at, 0)) < most]
 
 
+def _key_table(keys: pa.ListArray, unused: int) -> np.ndarray:
+    """Sketches of all texts, one row for each; short texts have more, so the others' rows end in ``unused``."""
+    sizes = np.diff(keys.offsets.to_numpy())
+    table = np.full((len(sizes), sizes.max(initial=0)), unused)
+    table[np.arange(table.shape[1]) < sizes[:, None]] = keys.flatten().to_numpy()
+    return table
+
+
 def _similar_in_block(most: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """Pairs of different classes in one pair of blocks that may still be similar by their profiles.
 
-    One similar pair makes two classes one, so only the ``most`` promising pairs of any two are returned.
+    One similar pair makes two classes one, so only the ``most`` promising pairs of any two are returned. ``more`` tells
+    whether that may have left some out. Two texts that also share a bucket with a smaller key are compared there.
     """
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         bucket, first, second = (k.as_py() for k in key)
         sizes, bits, bins = _read_profiles(rows.column("profile").to_pylist())
         blocks = rows.column("block").to_numpy()
+        keys = _key_table(rows.column("keys").combine_chunks(), bucket)
         labels = rows.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
         right = np.flatnonzero(blocks == second)
         right = right[np.argsort(sizes[right], kind="stable")]
@@ -238,6 +247,7 @@ def _similar_in_block(most: int) -> Callable[[tuple, pa.Table], pa.Table]:
                 continue
             bound = _highest_similarity(sizes[k], bits[k], bins[k], ordered[part], right_bits[part], right_bins[part])
             may = np.flatnonzero((bound >= SIMILARITY) & other)
+            may = may[~((keys[right[part][may]] == keys[k]) & (keys[k] < bucket)).any(axis=1)]
             if len(may):
                 its = right_labels[part][may]
                 found.append(np.column_stack([np.minimum(its, labels[k]), np.maximum(its, labels[k]), bound[may],
@@ -245,24 +255,29 @@ def _similar_in_block(most: int) -> Callable[[tuple, pa.Table], pa.Table]:
                 held += len(may)
                 if held > PAIRS_HELD:
                     found, held = [_best_of_classes(found, most)], 0
-        best = _best_of_classes(found, most)[:, 3:].astype(np.int64)
+        best = _best_of_classes(found, most)
+        more = len(best) > 0 and bool(np.unique(best[:, :2], axis=0, return_counts=True)[1].max() >= most)
         contents = rows.column("content")
-        pairs = [sorted((contents[x].as_py(), contents[y].as_py())) for x, y in best.tolist()]
+        pairs = [sorted((contents[x].as_py(), contents[y].as_py())) for x, y in best[:, 3:].astype(np.int64).tolist()]
         return pa.table({"key": pa.array([bucket] * len(pairs), pa.int64()), "a": pa.array([p[0] for p in pairs], pa.binary()),
-                         "b": pa.array([p[1] for p in pairs], pa.binary())})
+                         "b": pa.array([p[1] for p in pairs], pa.binary()), "more": pa.array([more] * len(pairs), pa.bool_())})
     return compare
 
 
-def _unsettled_pairs(members: DataFrame, classes: DataFrame, profiles: DataFrame, most: int) -> DataFrame:
-    """Candidates (key, a, b) of buckets whose members still belong to different classes.
+def _unsettled_pairs(members: DataFrame, classes: DataFrame, profiles: DataFrame, most: int,
+                     keys: DataFrame | None = None) -> DataFrame:
+    """Candidates (key, a, b, more) of buckets whose members still belong to different classes.
 
-    There are up to ``most`` for any two classes of a block. Of buckets with the same members one is taken.
+    There are up to ``most`` for any two classes of a block; ``more`` is true where a block may hold others. Of buckets
+    with the same members the one with the smallest key is taken. ``keys`` limits the buckets to those still open.
     """
     labelled = members.join(classes, "content")
     mixed = (labelled.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n"),
                                          F.bit_xor(F.xxhash64("content")).alias("one"),
                                          F.bit_xor(F.xxhash64("content", F.lit(1))).alias("two"))
              .where("low <> high").groupBy("n", "one", "two").agg(F.min("key").alias("key")))
+    if keys is not None:
+        mixed = mixed.join(keys, "key", "left_semi")
     parts = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     blocked = (labelled.join(mixed.select("key", parts.alias("parts")), "key")
                .withColumn("block", F.pmod(F.xxhash64("content"), "parts").cast("int"))
@@ -272,13 +287,11 @@ def _unsettled_pairs(members: DataFrame, classes: DataFrame, profiles: DataFrame
     # comparing takes far longer than reading, so the tasks' number must not follow their bytes
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (blocked.join(profiles, "content").repartition(tasks, "key", "first", "second")
-            .groupBy("key", "first", "second").applyInArrow(_similar_in_block(most), "key bigint, a binary, b binary"))
+            .groupBy("key", "first", "second").applyInArrow(_similar_in_block(most), "key bigint, a binary, b binary, more boolean"))
 
 
 def _leader_pairs(members: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) of each bucket's leader of this turn and one member of every other class in the bucket."""
-    if turn == 0:
-        members = members.where("sketch = 0")
     ones = (members.join(classes, "content").groupBy("key", "class")
             .agg(F.min(F.struct(F.xxhash64("content", F.lit(turn)).alias("draw"), "content")).alias("one")))
     leaders = (ones.groupBy("key").agg(F.min(F.struct("one", "class")).alias("leader"), F.count("*").alias("n"))
@@ -289,6 +302,7 @@ def _leader_pairs(members: DataFrame, classes: DataFrame, turn: int) -> DataFram
 
 def _may_be_similar(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs (a, b) that may be similar by their profiles."""
+    profiles = profiles.select("content", "profile")
     return (pairs.join(profiles.toDF("a", "profile_a"), "a").join(profiles.toDF("b", "profile_b"), "b")
             .mapInArrow(_similar_batches, "a binary, b binary"))
 
@@ -311,8 +325,8 @@ def _text_classes(docs: DataFrame, path: str) -> DataFrame:
         f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
 
-    members = (sketches.select(F.posexplode("keys").alias("at", "key"), "content")
-               .select("key", (F.col("at") % SKETCHES).alias("sketch"), "content"))
+    members = (sketches.select("content", "keys").dropDuplicates(["content"])
+               .select(F.explode("keys").alias("key"), "content"))
     shared = (members.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high"))
               .where("low <> high").select("key"))
     members.join(shared, "key").distinct().write.parquet(f"{path}/members")
@@ -322,33 +336,34 @@ def _text_classes(docs: DataFrame, path: str) -> DataFrame:
 
     # from here on only texts that share a sketch are read
     candidates = broadcast_if_small(classes.select("content"))
-    for name, table in (("texts", texts), ("profiles", sketches.select("content", "profile"))):
+    for name, table in (("texts", texts), ("profiles", sketches)):
         table.join(candidates, "content").dropDuplicates(["content"]).write.parquet(f"{path}/{name}")
     texts, profiles = spark.read.parquet(f"{path}/texts"), spark.read.parquet(f"{path}/profiles")
 
     tried, number = [], classes.count()
     for turn in count():
-        tried.append(f"{path}/turn-{turn}/pairs")
         pairs = _may_be_similar(_leader_pairs(members, classes, turn), profiles)
         links = _verify(spark, pairs, texts, f"{path}/turn-{turn}")
+        tried.append(f"{path}/turn-{turn}/pairs")
         found = links.count()
         if found:
             classes = _merge_classes(classes, links, f"{path}/classes-{turn}")
-        if turn and found <= SETTLING_SHARE * number:
+        # other leaders only pay where many texts resemble theirs without being copies
+        if found <= SETTLING_SHARE * number or 2 * found >= spark.read.parquet(tried[-1]).count():
             break
 
+    keys = None
     for turn in count():
-        _unsettled_pairs(members, classes, profiles, 16 ** turn).write.parquet(f"{path}/unsettled-{turn}")
+        _unsettled_pairs(members, classes, profiles, 4 * 16 ** turn, keys).write.parquet(f"{path}/unsettled-{turn}")
         unsettled = spark.read.parquet(f"{path}/unsettled-{turn}")
         rest = unsettled.select("a", "b").distinct().join(spark.read.parquet(*tried), ["a", "b"], "left_anti")
         links = _verify(spark, rest, texts, f"{path}/rest-{turn}")
         tried.append(f"{path}/rest-{turn}/pairs")
-        if spark.read.parquet(tried[-1]).isEmpty():
-            return classes
         if not links.isEmpty():
             classes = _merge_classes(classes, links, f"{path}/classes-rest-{turn}")
-        # classes only grow, so a bucket without a promising pair never gets one
-        members = members.join(broadcast_if_small(unsettled.select("key").distinct()), "key")
+        keys = unsettled.where("more").select("key").distinct()
+        if keys.isEmpty():
+            return classes
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:

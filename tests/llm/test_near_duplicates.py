@@ -115,6 +115,22 @@ def test_large_group_of_copies_is_compared_through_one_sketch_and_then_by_classe
     assert nd._leader_pairs(members, two, 1).count() == 1
 
 
+def test_texts_that_share_many_buckets_are_compared_in_one_of_them(spark):
+    """Each of the 20 buckets misses one of five texts, so every two texts share several buckets with different members."""
+    contents = [bytes([k]) for k in range(5)]
+    keys = [[key if key % 5 != k else 1000 * (k + 1) + key for key in range(20)] for k in range(5)]
+    profile = nd._profile(np.arange(60, dtype=np.uint64))
+    members = spark.createDataFrame([(key, c) for c, own in zip(contents, keys) for key in own if key < 1000], "key long, content binary")
+    apart = spark.createDataFrame([(c, c) for c in contents], "content binary, class binary")
+    profiles = spark.createDataFrame([(c, own, profile) for c, own in zip(contents, keys)], "content binary, keys array<long>, profile binary")
+    found = nd._unsettled_pairs(members, apart, profiles, 4).collect()
+    assert sorted((bytes(r.a), bytes(r.b)) for r in found) == list(combinations(contents, 2))
+    assert not any(r.more for r in found)
+    open_keys = spark.createDataFrame([(0,)], "key long")
+    assert {r.key for r in nd._unsettled_pairs(members, apart, profiles, 1, open_keys).collect()} == {0}
+    assert all(r.more for r in nd._unsettled_pairs(members, apart, profiles, 1).collect())
+
+
 def test_order_of_passages_matters():
     words = prose(3, 200).split(" ")
     a, b = (hash_words(x) for x in (words, words[100:] + words[:100]))
