@@ -23,7 +23,6 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -102,14 +101,14 @@ def _decode_block(states: np.ndarray, words: np.ndarray, n: int, freq: np.ndarra
 
 def encode_segment(ids: np.ndarray) -> bytes:
     """Payload of a segment of non-negative ids below 2**32."""
-    symbols, used = pd.factorize(ids, sort=True)
-    freq = frequencies(np.bincount(symbols)) if len(used) else np.zeros(0, np.uint64)
+    used, counts = np.unique(ids, return_counts=True)
+    freq = frequencies(counts) if len(used) else np.zeros(0, np.uint64)
     first = np.cumsum(freq, dtype=np.uint64) - freq
     heads, bodies = [], []
     for start in range(0, len(ids), BLOCK_IDS):
-        own = symbols[start:start + BLOCK_IDS]
-        states, words = _encode_block(own, freq, first)
-        heads.append((len(own), len(states), len(words), zlib.crc32(ids[start:start + BLOCK_IDS].astype("<u4"))))
+        own = ids[start:start + BLOCK_IDS]
+        states, words = _encode_block(np.searchsorted(used, own), freq, first)
+        heads.append((len(own), len(states), len(words), zlib.crc32(own.astype("<u4"))))
         bodies += [states.astype("<u8").tobytes(), words.tobytes()]
     return b"".join([np.array([len(heads), len(used)], "<u4").tobytes(),
                      np.stack([used, freq], axis=1).astype("<u4").tobytes(), np.array(heads, "<u4").tobytes(), *bodies])
@@ -225,6 +224,7 @@ class TextEncoder:
             tails.append(tail if space else None)
         words = pc.split_pattern(pa.array(tails, pa.large_string()), " ")
         first, first_at = self._starts(pa.array(heads, pa.large_string()))
+        del heads, tails
         rest, rest_at = self._words(words.flatten())
         rest_at = rest_at[np.concatenate([[0], np.cumsum(pc.list_value_length(words).fill_null(0).to_numpy())])]
         return [whole[k] if k in whole else
@@ -241,6 +241,12 @@ def text_encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
 
 
+def _release_freed_memory() -> None:
+    """Return freed memory to the system. Workers live on between tasks and would keep the most they ever used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _segment_batches(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, number = text_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
@@ -254,6 +260,7 @@ def _segment_batches(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]]
                 ["part", "segment", "n_ids", "doc_ids", "sizes", "payload"])
 
         for rows in (rows for batch in batches for rows in text_slices(batch, "text", SLICE_BYTES)):
+            _release_freed_memory()
             texts = [text or "" for text in rows.column("text").to_pylist()]
             for doc, own in zip(rows.column("id").to_pylist(), encode(texts)):
                 own = np.append(own, np.uint32(END_ID))
@@ -264,8 +271,11 @@ def _segment_batches(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]]
                 if held >= SEGMENT_IDS:
                     yield close()
                     docs, sizes, ids, held, number = [], [], [], 0, number + 1
+            del texts
         if docs:
             yield close()
+        docs, sizes, ids = [], [], []
+        _release_freed_memory()
     return segment
 
 

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -27,6 +28,16 @@ def test_segments_decode_to_the_same_ids(ids):
             tf.decode_segment(bytes(damaged))
 
 
+def test_encoding_a_segment_takes_little_memory_beside_its_ids():
+    ids = (np.random.default_rng(1).zipf(1.3, tf.SEGMENT_IDS) % 50_000).astype(np.uint32)
+    tracemalloc.start()
+    try:
+        tf.encode_segment(ids)
+        assert tracemalloc.get_traced_memory()[1] < 2 * ids.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def expected(tokenizer, texts):
     start = 0
     for text in texts:
