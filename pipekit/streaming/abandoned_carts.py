stream_abandoned_carts: parse and deduplicate each micro-batch once

Symptom: a micro-batch parsed every message about twice, removed redeliveries once for carts and again for purchases, and read back event ids, carts and purchases only to find their latest times.
Evidence: conditions on parsed events were pushed below the parsing, so the JSON was read again for each of them; 380 000 messages led to 820 310 rows read and two windows over all events.
Fix: keep the parsed messages and apply conditions to them, keep carts and purchases for both writes, and take the latest times while writing; live_user_totals shares the first and the last of these.
Effect: at 1 GB of input CPU 629 -> 444 s, shuffle 0.83 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.12 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 109 -> 50 MB; at 6 GB of input CPU 1862 -> 965 s, shuffle 5.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 19.06 -> 6.72 GB, longest task 64 -> 29 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 484 -> 441 s, shuffle 0.83 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.12 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 109 -> 50 MB.

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pipekit.functions import canonical_event_type
 from pipekit.session import table_path, work_dir
+from pipekit.sources.messages import parse_json_value
 from pipekit.streaming.redeliveries import first_deliveries, user_events
 from pipekit.streaming.sources import read_batches, stream_parquet
 
@@ -53,26 +54,34 @@ def judge_carts(spark: SparkSession, base: str):
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        messages = user_events(batch).where("event_time is not null").persist()
+        parsed = (parse_json_value(batch)
+                  .withColumns({"event_type": canonical_event_type("event_type"), "page": F.col("properties")["page"]})
+                  .drop("msg_key", "event_value", "properties").persist())
         try:
+            messages = user_events(parsed).where("event_time is not null")
             newest = messages.agg(F.unix_micros(F.max("event_time"))).first()[0]
             events = first_deliveries(spark, messages, batch_id, f"{base}/redeliveries", REDELIVERY_MEMORY)
-            store_and_judge(events, newest, batch_id)
+            shopping = (events.where("event_type in ('add_to_cart', 'purchase')")
+                        .select("event_id", "user_id", "event_type", "event_time", "page").persist())
+            try:
+                store_and_judge(shopping, newest, batch_id)
+            finally:
+                shopping.unpersist()
         finally:
-            messages.unpersist()
+            parsed.unpersist()
 
     def store_and_judge(events: DataFrame, newest: int | None, batch_id: int) -> None:
-        kind = canonical_event_type("event_type")
-        carts = events.where(kind == "add_to_cart").select("event_id", "user_id", F.col("event_time").alias("cart_time"),
-                                                           F.col("properties")["page"].alias("page"))
-        purchases = (events.where(kind == "purchase").groupBy("user_id", F.date_trunc("hour", "event_time").alias("hour"))
+        carts = events.where("event_type = 'add_to_cart'").select("event_id", "user_id", F.col("event_time").alias("cart_time"), "page")
+        purchases = (events.where("event_type = 'purchase'").groupBy("user_id", F.date_trunc("hour", "event_time").alias("hour"))
                      .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")))
-        carts.write.mode("overwrite").parquet(f"{base}/carts/batch_id={batch_id}")
-        purchases.write.mode("overwrite").parquet(f"{base}/purchases/batch_id={batch_id}")
+        cart_times, purchase_times = Observation(), Observation()
+        (carts.observe(cart_times, F.unix_micros(F.min("cart_time")).alias("first"), F.unix_micros(F.max("cart_time")).alias("last"))
+         .write.mode("overwrite").parquet(f"{base}/carts/batch_id={batch_id}"))
+        (purchases.observe(purchase_times, F.unix_micros(F.max("last")).alias("last"))
+         .write.mode("overwrite").parquet(f"{base}/purchases/batch_id={batch_id}"))
+        first_cart, last_cart, last_purchase = cart_times.get["first"], cart_times.get["last"], purchase_times.get["last"]
 
         own_carts, own_purchases = read_batches(spark, CARTS, f"{base}/carts", [batch_id]), read_batches(spark, PURCHASES, f"{base}/purchases", [batch_id])
-        first_cart, last_cart = own_carts.agg(F.unix_micros(F.min("cart_time")), F.unix_micros(F.max("cart_time"))).first()
-        last_purchase = own_purchases.agg(F.unix_micros(F.max("last"))).first()[0]
         earlier = read_batches(spark, PROGRESS, f"{base}/progress", [batch_id - 1] if batch_id else []).collect()
         before = max((b.latest_event for b in earlier), default=_LONG_AGO)
         latest = before if newest is None else max(before, newest)

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipekit.sources.messages import parse_json_value
 from pipekit.streaming.sources import read_batches
 
 _SEEN = "event_id string, last_seen long"
@@ -19,9 +18,12 @@ _PROGRESS = "batch_id long, last_seen long"
 _POSITION = ["msg_timestamp", "msg_topic", "msg_partition", "msg_offset"]
 
 
-def user_events(messages: DataFrame) -> DataFrame:
-    """Parsed messages that are not corrupt and name an event and a user."""
-    return parse_json_value(messages).where("not corrupt and event_id is not null and user_id is not null")
+def user_events(parsed: DataFrame) -> DataFrame:
+    """Parsed messages that are not corrupt and name an event and a user.
+
+    Persist ``parsed`` first: Spark moves a filter below the parsing and would parse every message again for each condition.
+    """
+    return parsed.where("not corrupt and event_id is not null and user_id is not null")
 
 
 def first_deliveries(spark: SparkSession, events: DataFrame, batch_id: int, path: str, memory: dt.timedelta) -> DataFrame:
@@ -33,9 +35,10 @@ def first_deliveries(spark: SparkSession, events: DataFrame, batch_id: int, path
     """
     memory_micros, seen = memory // dt.timedelta(microseconds=1), F.unix_micros("msg_timestamp")
     earlier = read_batches(spark, _PROGRESS, f"{path}/progress", [batch_id - 1] if batch_id else []).collect()
-    (events.groupBy("event_id").agg(F.max(seen).alias("last_seen"))
+    written = Observation()
+    (events.groupBy("event_id").agg(F.max(seen).alias("last_seen")).observe(written, F.max("last_seen").alias("newest"))
      .write.mode("overwrite").parquet(f"{path}/seen/batch_id={batch_id}"))
-    newest = read_batches(spark, _SEEN, f"{path}/seen", [batch_id]).agg(F.max("last_seen")).first()[0]
+    newest = written.get["newest"]
     horizon = max([b.last_seen for b in earlier] + ([] if newest is None else [newest]), default=0) - memory_micros
     kept = [(b.batch_id, b.last_seen) for b in earlier if b.last_seen >= horizon]
     own = [] if newest is None else [(batch_id, newest)]

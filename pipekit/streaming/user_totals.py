@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pipekit.operators.dedup import keep_top
 from pipekit.session import table_path, work_dir
 from pipekit.sources.files import TIMESTAMP_TEXT_FORMAT
-from pipekit.sources.messages import encode_messages
+from pipekit.sources.messages import encode_messages, parse_json_value
 from pipekit.streaming.redeliveries import first_deliveries, user_events
 from pipekit.streaming.sources import stream_parquet
 
@@ -35,13 +35,13 @@ def publish_user_totals(spark: SparkSession, messages: DataFrame, base: str) ->
     ``base`` holds all data and checkpoints; a run that follows a crash or a stop continues there.
     """
     def store(batch: DataFrame, batch_id: int) -> None:
-        events = user_events(batch).persist()
+        parsed = parse_json_value(batch).drop("msg_key", "properties").persist()
         try:
-            (first_deliveries(spark, events, batch_id, f"{base}/redeliveries", REDELIVERY_MEMORY)
+            (first_deliveries(spark, user_events(parsed), batch_id, f"{base}/redeliveries", REDELIVERY_MEMORY)
              .select("user_id", "event_type", "event_value", "event_time")
              .write.mode("overwrite").parquet(f"{base}/events/batch_id={batch_id}"))
         finally:
-            events.unpersist()
+            parsed.unpersist()
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         encode_messages(changed, TOTALS_TOPIC, "user_id").write.mode("overwrite").parquet(f"{base}/topic/batch_id={batch_id}")

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipekit.session import read_table
-from pipekit.sources.messages import MESSAGE_SCHEMA
+from pipekit.sources.messages import MESSAGE_SCHEMA, parse_json_value
+from pipekit.streaming import abandoned_carts
 from pipekit.streaming.abandoned_carts import find_abandoned_carts, judge_carts, stream_abandoned_carts_job
+from pipekit.streaming.redeliveries import first_deliveries, user_events
 from pipekit.streaming.sources import stream_parquet
 from pipekit.streaming.user_totals import latest_totals, live_user_totals_job, publish_user_totals
 from tests.support import assert_same_rows, duckdb_rows, spark_rows, sql_text
@@ -77,6 +79,33 @@ def test_carts_are_reported_once_over_many_triggers(spark, tmp_path):
     assert sorted(r.event_id for r in spark.read.parquet(f"{base}/abandoned").collect()) == sorted(expected)
 
 
+def test_a_micro_batch_is_parsed_and_deduplicated_once(spark, tmp_path, monkeypatch):
+    rows = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        rows.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    monkeypatch.setattr(abandoned_carts, "first_deliveries", lambda *args: first_deliveries(*args).where(counted("event_id")))
+    whole = messages(spark, [("e1", "u", "add_to_cart", 0), ("e2", "u", "purchase", 5), ("e1", "u", "add_to_cart", 7),
+                             ("e3", "v", "add_to_cart", 9), (None, "v", "purchase", 10), ("e4", None, "add_to_cart", 11),
+                             ("e5", "w", None, 2000)])
+    # made up for the test: messages without a value, with broken JSON, and without an event time
+    odd = [(b"k", value, "live", 1, k, START, 0, None) for k, value in
+           enumerate([None, b'{"event_id": "e6"', b'{"event_id": "e7", "user_id": "w", "event_type": "add_to_cart"}'])]
+    log = whole.union(spark.createDataFrame(odd, MESSAGE_SCHEMA))
+    judge_carts(spark, str(tmp_path))(log, 0)
+    assert [r.event_id for r in spark.read.parquet(f"{tmp_path}/abandoned").collect()] == ["e3"]
+    assert rows.value == 4  # e1, e2, e3 and e5
+
+    parsed = parse_json_value(log).persist()
+    try:
+        assert "from_json" not in user_events(parsed)._jdf.queryExecution().optimizedPlan().expressions().toString()
+    finally:
+        parsed.unpersist()
+
+
 def test_no_messages_and_no_carts(spark, tmp_path):
     for name, events in (("none", []), ("view", [("e1", "u", "view", 0)])):
         folder = str(tmp_path / name)
