@@ -11,9 +11,13 @@ from pipekit.session import read_table
 
 def remaining_event_ties() -> list:
     """Last tie-breakers for event rows, so the choice among rows equal on the ordering keys is
-    reproducible: user_id, event_type, then the sorted property entries."""
-    return [F.col("user_id").asc_nulls_last(), F.col("event_type").asc_nulls_last(),
-            F.array_sort(F.map_entries(F.col("properties"))).asc_nulls_last()]
+    reproducible: user_id, event_type, then the sorted property entries.
+
+    Spark shuffles this last key with every row. A flat list of keys and values orders rows as the entries do and is smaller.
+    """
+    entries = F.array_sort(F.map_entries(F.col("properties")))
+    flat = F.flatten(F.transform(entries, lambda entry: F.array(entry["key"], entry["value"])))
+    return [F.col("user_id").asc_nulls_last(), F.col("event_type").asc_nulls_last(), flat.asc_nulls_last()]
 
 
 def latest_events(events: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Deduplication strategies on small frames built here, NULL keys and ties included."""
 
 import datetime as dt
+import itertools
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pipekit.operators import dedup
-from pipekit.plans.deduplication import latest_events
+from pipekit.plans.deduplication import latest_events, remaining_event_ties
 
 SCHEMA = "id string, timestamp long, value string"
 
@@ -36,6 +38,19 @@ def test_keep_latest_tie_breakers_are_applied(spark):
     assert (row["event_value"], row["platform"]) == (5, "ios")
 
 
+def test_last_tie_breaker_is_flat_and_orders_like_sorted_entries(spark):
+    pairs = [(k, v) for k in ("a", "ab", "b", "") for v in (None, "", "a", "b")]
+    maps = [None, {}, *(dict([p]) for p in pairs), *(dict(two) for two in itertools.permutations(pairs, 2) if two[0][0] != two[1][0])]
+    df = spark.createDataFrame([("u", "click", m) for m in maps], "user_id string, event_type string, properties map<string,string>")
+    entries = F.array_sort(F.map_entries("properties"))
+    ranked = df.select(entries.alias("entries"), F.dense_rank().over(Window.orderBy(*remaining_event_ties())).alias("found"),
+                       F.dense_rank().over(Window.orderBy(entries.asc_nulls_last())).alias("expected"))
+    assert ranked.where("found <> expected").count() == 0 and ranked.agg(F.max("found")).first()[0] > 100
+    plan = df.orderBy(remaining_event_ties()[-1])._jdf.queryExecution().analyzed()
+    # this key is shuffled with every row, and structs would make it larger
+    assert plan.order().head().child().dataType().simpleString() == "array<string>"
+
+
 def test_keep_first_one_whole_row_per_key(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), (None, 3, "z"), (None, 4, "w")], SCHEMA)
     out = dedup.keep_first(df, ["id"]).collect()
