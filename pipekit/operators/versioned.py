@@ -52,6 +52,7 @@ class Commit:
     schema: str
     parameters: dict = field(default_factory=dict)
     layout: dict = field(default_factory=dict)  # {"column": name} or {"keys": [names], "buckets": number}
+    bounds: dict = field(default_factory=dict)  # {"lo_<column>": lowest value, "hi_<column>": highest}, where they are kept
 
     def to_json(self) -> str:
         return json.dumps({
@@ -63,13 +64,14 @@ class Commit:
             "schema": self.schema,
             "parameters": self.parameters,
             "layout": self.layout,
+            "bounds": self.bounds,
         })
 
     @staticmethod
     def from_json(text: str) -> "Commit":
         d = json.loads(text)
         return Commit(d["version"], dt.datetime.fromisoformat(d["committed_at"]), d["operation"], d["num_rows"],
-                      list(d["segments"]), d["schema"], d.get("parameters", {}), d.get("layout", {}))
+                      list(d["segments"]), d["schema"], d.get("parameters", {}), d.get("layout", {}), d.get("bounds", {}))
 
 
 def _utc(ts: dt.datetime) -> dt.datetime:
@@ -142,11 +144,16 @@ def _common_prefix(a: str | None, b: str | None) -> int:
 
 
 class VersionedTable:
-    """A versioned Parquet table at ``path``."""
+    """A versioned Parquet table at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    New content is committed with the lowest and highest values of the columns ``bounds_of``, found while it is written, so
+    that Z-ordering by these columns need not read the table once more to find them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bounds_of: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.bounds_of = list(bounds_of)
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -180,14 +187,14 @@ class VersionedTable:
         return commits[-1] if commits else None
 
     def _commit(self, base: Commit | None, operation: str, num_rows: int, segments: list[str], schema: T.StructType,
-                parameters: Mapping | None = None, layout: Mapping | None = None) -> Commit:
+                parameters: Mapping | None = None, layout: Mapping | None = None, bounds: Mapping | None = None) -> Commit:
         """Commit the version after ``base``, the one the change was made from; fails if that version exists."""
         version = 0 if base is None else base.version + 1
         committed_at = dt.datetime.now(dt.timezone.utc)
         if base is not None and committed_at <= base.committed_at:
             committed_at = base.committed_at + dt.timedelta(milliseconds=1)
         commit = Commit(version, committed_at, operation, int(num_rows), segments, schema.json(), dict(parameters or {}),
-                        dict(layout or {}))
+                        dict(layout or {}), dict(bounds or {}))
         # written whole under another name first, so that a crash leaves no half commit behind
         written = self._Path(f"{self.path}/_commits/{version:020d}-{uuid.uuid4().hex}.tmp")
         out = self._fs.create(written, False)
@@ -321,8 +328,11 @@ class VersionedTable:
             layout = {"column": partition_by} if partition_by else {}
             if bucket_by:
                 layout = {"keys": list(bucket_by), "buckets": buckets or max(1, -(-df.count() // ROWS_PER_FILE))}
-            segments, rows = self._write_data(df, layout)
-            return self._commit(latest, operation, rows, segments, df.schema, {"mode": mode, **(parameters or {})}, layout)
+            found = Observation()
+            measured = df.observe(found, *self._bound_values(df, self.bounds_of)) if self.bounds_of else df
+            segments, rows = self._write_data(measured, layout)
+            return self._commit(latest, operation, rows, segments, df.schema, {"mode": mode, **(parameters or {})}, layout,
+                                found.get if self.bounds_of else None)
         if mode != "append":
             raise ValueError("mode must be 'overwrite' or 'append'")
         current = T.StructType.fromJson(json.loads(latest.schema))
@@ -427,7 +437,7 @@ class VersionedTable:
             raise VersionedTableError(f"data of version {source.version} was removed by vacuum")
         schema = T.StructType.fromJson(json.loads(source.schema))
         return self._commit(base, "RESTORE", source.num_rows, list(source.segments), schema,
-                            {"restored_version": source.version}, source.layout)
+                            {"restored_version": source.version}, source.layout, source.bounds)
 
     def vacuum(self, retention_hours: float = DEFAULT_RETENTION_HOURS, allow_short_retention: bool = False,
                now: dt.datetime | None = None) -> DataFrame:
@@ -479,7 +489,8 @@ class VersionedTable:
         else:
             untouched, part = None, current
         if z_order_by:
-            z = z_order_value(part, list(z_order_by), self._bounds(part, list(z_order_by)))
+            kept = latest.bounds if where is None and all(f"lo_{c}" in latest.bounds for c in z_order_by) else None
+            z = z_order_value(part, list(z_order_by), self._bounds(part, list(z_order_by), kept))
             laid = part.withColumn("__z", z).repartitionByRange(files, "__z").sortWithinPartitions("__z").drop("__z")
         else:
             laid = part.repartition(files)
@@ -487,10 +498,11 @@ class VersionedTable:
             laid = laid.unionByName(untouched)
         segments, rows = self._write_data(laid, latest.layout)
         params = {"target_files": files, "z_order_by": list(z_order_by or []), "where": where}
-        return self._commit(latest, "OPTIMIZE", rows, segments, current.schema, params, latest.layout)
+        return self._commit(latest, "OPTIMIZE", rows, segments, current.schema, params, latest.layout, latest.bounds)
 
     @staticmethod
-    def _bounds(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:
+    def _bound_values(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+        """Aggregates ``lo_<column>`` and ``hi_<column>``."""
         aggs = []
         for c in columns:
             dtype = df.schema[c].dataType
@@ -498,9 +510,16 @@ class VersionedTable:
                 aggs += [F.min(F.unix_micros(F.col(c))).alias(f"lo_{c}"), F.max(F.unix_micros(F.col(c))).alias(f"hi_{c}")]
             elif isinstance(dtype, T.DateType):
                 aggs += [F.min(F.unix_date(F.col(c))).alias(f"lo_{c}"), F.max(F.unix_date(F.col(c))).alias(f"hi_{c}")]
+            elif isinstance(dtype, T.DecimalType):  # commit documents hold no decimals
+                aggs += [F.min(c).cast("double").alias(f"lo_{c}"), F.max(c).cast("double").alias(f"hi_{c}")]
             else:
                 aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
-        row = df.agg(*aggs).first()
+        return aggs
+
+    @classmethod
+    def _bounds(cls, df: DataFrame, columns: Sequence[str], kept: Mapping | None = None) -> dict[str, tuple]:
+        """Bounds of ``columns`` for :func:`z_order_value`, from ``kept`` values or else from the rows."""
+        row = kept or df.agg(*cls._bound_values(df, columns)).first()
         bounds = {}
         for c in columns:
             lo, hi = row[f"lo_{c}"], row[f"hi_{c}"]

@@ -141,7 +141,7 @@ def table_compact_job(spark: SparkSession, root: str, small_files: int = 200) ->
 
 
 def table_zorder_job(spark: SparkSession, root: str) -> DataFrame:
-    table = VersionedTable(spark, work_dir(spark, "events_zorder") + "/events")
+    table = VersionedTable(spark, work_dir(spark, "events_zorder") + "/events", bounds_of=["user_id", "timestamp"])
     table.write(read_table(spark, root, "user_events"))
     table.optimize(z_order_by=["user_id", "timestamp"])
     return table.read()

@@ -132,6 +132,36 @@ def test_compaction_and_zorder_keep_content(spark, tmp_path):
     assert sum(r["span"] for r in per_file) / len(per_file) < 0.75 * 3000 * 60
 
 
+def test_zorder_by_columns_with_kept_bounds_reads_no_bounds(spark, tmp_path, monkeypatch):
+    df = spark.range(2000).selectExpr(
+        "if(id % 50 = 0, null, concat('user_', lpad(id * 7919 % 1000, 4, '0'))) AS user_id",
+        "if(id % 70 = 0, null, timestamp_seconds(1.7e9 + id * 104729 % 100000)) AS ts",
+        "cast(id % 13 AS decimal(9, 2)) AS price", "date_add(date'2026-01-01', cast(id % 30 AS int)) AS day", "id").cache()
+    columns = ["user_id", "ts", "price", "day"]
+    kept = VersionedTable(spark, str(tmp_path / "kept"), bounds_of=columns)
+    kept.write(df)
+    assert VersionedTable._bounds(df, columns, kept.latest().bounds) == VersionedTable._bounds(df, columns)
+
+    def read(*_):
+        raise AssertionError("the table was read for its bounds")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedTable, "_bound_values", read)
+        kept.optimize(target_files=4, z_order_by=columns)
+        kept.optimize(target_files=4, z_order_by=columns)
+        kept.restore(version=0)
+        kept.optimize(target_files=4, z_order_by=columns)
+
+    assert content(kept.read()) == content(df)
+    kept.write(spark.createDataFrame([("zoe", None, None, None, -1)], df.schema), mode="append")
+    kept.optimize(target_files=4, z_order_by=columns)  # the bounds no longer hold, so they are read again
+    assert not kept.latest().bounds and kept.read().count() == 2001
+    empty = VersionedTable(spark, str(tmp_path / "empty"), bounds_of=columns)
+    empty.write(df.limit(0))
+    empty.optimize(z_order_by=columns)
+    assert empty.read().count() == 0
+
+
 def test_compaction_makes_more_files_of_a_larger_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "ROWS_PER_FILE", 500)
     t = VersionedTable(spark, str(tmp_path / "t"))
